@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what each query returns, used to test the Spark jobs.
+
+Each ``<query>.sql`` file here is an independent statement of one job's result over the study
+tables registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to SQL text, for every SQL file in this package."""
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[: -len(".sql")]] = f.read_text()
+    return dict(sorted(out.items()))
