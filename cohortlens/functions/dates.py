@@ -9,8 +9,8 @@ from cohortlens.config import DEFAULT, StudyConfig
 
 
 def parse_record_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
-    """Record dates are ISO text; malformed or padded text gives null."""
-    return F.try_to_date(text, cfg.record_date_format)
+    """Record dates are ISO text; surrounding blanks are ignored and anything else gives null."""
+    return F.try_to_date(F.trim(text), cfg.record_date_format)
 
 
 def parse_call_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:

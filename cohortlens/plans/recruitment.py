@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
+from cohortlens.functions import parse_record_date
 
 # Derived exclusion flags: name, input column, test. The flag is 1 when the test holds, 0 when it
 # fails and null when the input is null.
@@ -36,7 +37,7 @@ def prescreens(df: DataFrame, site: str | None = None, cfg: StudyConfig = DEFAUL
     if site is not None:
         df = df.withColumn("site", F.lit(site))
     markers = "|".join(re.escape(m) for m in cfg.prescreen_test_markers)
-    date = F.try_to_date(F.col("recruit_date"), "yyyy-MM-dd")
+    date = parse_record_date(F.col("recruit_date"), cfg)
     df = df.withColumn("date", date).where(
         F.col("redcap_id").isNotNull()
         & ~F.col("redcap_id").rlike(markers)
