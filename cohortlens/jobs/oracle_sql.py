@@ -246,7 +246,7 @@ RECORDS_SCAN = f"""SELECT screen_id, redcap_event_name, redcap_repeat_instance,
   screen_race___1, screen_race___2, screen_race___3, screen_race___4, screen_race___5, screen_race___6
 FROM visit_records WHERE redcap_event_name = '{_C.screening_event}'"""
 
-RECORDS_INGEST = f"""SELECT DISTINCT screen_id, redcap_event_name, {session()} AS session
+RECORDS_INGEST = f"""SELECT screen_id, redcap_event_name, {session()} AS session
 FROM (SELECT DISTINCT * FROM visit_records)
 WHERE screen_id IS NOT NULL AND list_contains({EVENTS}, redcap_event_name)"""
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def densify_days(df: DataFrame, subject: str, day: str, flag: str = "filled") -> DataFrame:
+def densify_days(
+    df: DataFrame, subject: str, day: str, flag: str = "filled", days: DataFrame | None = None
+) -> DataFrame:
     """Add, for each subject, a row for every observed day up to its last day that it lacks.
 
     The observed days D are the distinct ``day`` values over all subjects; days nobody was seen on
     are never added. Added rows carry the subject and day, ``flag`` true, and nulls elsewhere;
     original rows keep their values with ``flag`` false. Null days must be removed beforehand.
+    ``days`` (one column named like ``day``) supplies D when ``df`` holds only some of the
+    subjects, as when a stream refreshes part of the diary; it must contain every day of ``df``.
 
     Plan: each distinct day gets its rank in D. Within a subject ordered by day, the days missing
     between a row and the previous one are exactly the ranks strictly between their two ranks,
@@ -20,7 +24,8 @@ def densify_days(df: DataFrame, subject: str, day: str, flag: str = "filled") ->
     joins with it are broadcast while it is small and become shuffle joins if it is not; the
     subject rows never meet a cross product.
     """
-    days = df.select(F.col(day).alias("__d")).distinct()
+    source = df if days is None else days
+    days = source.select(F.col(day).alias("__d")).distinct()
     ranked = days.select("__d", F.row_number().over(Window.orderBy("__d")).alias("__r"))
     by_day = ranked.select(F.col("__d").alias(day), F.col("__r"))
     rows = df.join(by_day, on=day, how="inner")

@@ -75,14 +75,20 @@ def best_calls(prepared: DataFrame) -> DataFrame:
     )
 
 
-def gap_filled(best: DataFrame) -> DataFrame:
+def kept_days(best: DataFrame) -> DataFrame:
+    """The positive diary days on which some subject has a kept call (one column, ``daynumber``)."""
+    return best.where(F.col("daynumber") > 0).select("daynumber").distinct()
+
+
+def gap_filled(best: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Positive-day best calls plus an empty row for each missed day that some subject kept.
 
     Each subject gains rows up to its own last day only, and only for days present in the data
-    (a day nobody kept is never added). ``filled`` marks the added rows.
+    (a day nobody kept is never added). ``filled`` marks the added rows. ``days`` gives the kept
+    days of all subjects when ``best`` covers only some of them.
     """
     kept = best.where(F.col("daynumber") > 0)
-    return densify_days(kept, "screen_id", "daynumber", "filled")
+    return densify_days(kept, "screen_id", "daynumber", "filled", days)
 
 
 def anchored(filled: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -125,9 +131,11 @@ def daily_diary(raw_calls: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAUL
     return daily_from_best(best, enrl, cfg)
 
 
-def daily_from_best(best: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def daily_from_best(
+    best: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAULT, days: DataFrame | None = None
+) -> DataFrame:
     """The daily diary from best calls: densify, anchor, label weeks, convert measures."""
-    filled = gap_filled(best)
+    filled = gap_filled(best, days)
     df = with_study_week(anchored(filled, enrl, cfg), cfg)
     df = df.withColumns(numeric_measures(df, cfg))
     df = with_subject_attributes(df, cfg)

@@ -2,53 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import checkbox_labels, ordinal_of, parse_record_date
+from cohortlens.functions import checkbox_labels, parse_record_date
 from cohortlens.plans.records import with_subject_attributes
+from cohortlens.sources.tables import export_order
 
 
-def _first_filled(value: str, order) -> F.Column:
+def _first_filled(value: str, order: Column) -> Column:
     """First non-null ``value`` of a group in ``order`` (a struct), as an aggregate."""
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
 
 
-def enrollment(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """One row per distinct screening row with status, reasons and key visit dates.
+def _first_on_event(records: DataFrame, event: str, value: str, alias: str) -> DataFrame:
+    """Per subject, the first non-null ``value`` among its rows of ``event``.
 
-    The randomization date and the week-16 date live on later visit rows of the same subject; a
-    screening row takes its own value if filled, else the first filled value of the subject's
-    later events in visit order (event, then repeat instance). That lookup is a per-subject
-    aggregate, combined on the map side, joined back on the subject id; no window has to hold a
-    whole subject.
+    Rows are taken in repeat-instance order (null instance last), then in export order. The
+    lookup is a per-subject aggregate combined on the map side, so a subject with many rows never
+    has to be gathered in one task.
     """
-    rows = records.distinct()
-    later_events = [cfg.randomization_event, cfg.final_visit_event]
     order = F.struct(
-        ordinal_of(F.col("redcap_event_name"), cfg.events),
         F.coalesce(F.col("redcap_repeat_instance"), F.lit(2**31 - 1)),
+        export_order(records),
+    )
+    return (
+        records.where(F.col("redcap_event_name") == event)
+        .groupBy(F.col("screen_id").alias(f"__sid_{alias}"))
+        .agg(_first_filled(value, order).alias(alias))
     )
-    later = (
-        rows.where(F.col("redcap_event_name").isin(later_events))
-        .groupBy(F.col("screen_id").alias("__sid"))
-        .agg(
-            _first_filled("ps2_date", order).alias("__ps2"),
-            _first_filled("pevn_date_session_all", order).alias("__wk16"),
-        )
+
+
+def enrollment(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """One row per distinct screening row with status, reasons and key visit dates.
+
+    The randomization date is the ``ps2_date`` of the subject's randomization-visit row and the
+    week-16 date the ``pevn_date_session_all`` of its final-visit row (the first filled one if a
+    visit was exported more than once). Repeated identical screening rows count once; subjects
+    without a screening row are absent. Only the screening rows are deduplicated and shuffled
+    whole; the two dates travel as one small per-subject aggregate each.
+    """
+    screening = records.where(F.col("redcap_event_name") == cfg.screening_event).distinct()
+    ps2 = _first_on_event(records, cfg.randomization_event, "ps2_date", "__ps2")
+    wk16 = _first_on_event(records, cfg.final_visit_event, "pevn_date_session_all", "__wk16")
+    joined = (
+        screening.join(ps2, screening["screen_id"] == ps2["__sid___ps2"], "left")
+        .join(wk16, screening["screen_id"] == wk16["__sid___wk16"], "left")
     )
-    screening = rows.where(F.col("redcap_event_name") == cfg.screening_event)
-    joined = screening.join(later, screening["screen_id"] == later["__sid"], "left")
-    ps2 = F.coalesce(F.col("ps2_date"), F.col("__ps2"))
-    wk16 = F.coalesce(F.col("pevn_date_session_all"), F.col("__wk16"))
     out = joined.select(
-        "screen_id",
+        screening["screen_id"],
         "sl_status",
         checkbox_labels(cfg.ineligibility_boxes).alias("scrn_ineligible_reasons"),
         "screen_date",
-        parse_record_date(ps2, cfg).alias("baseline2_date"),
-        wk16.alias("week16_date"),
+        parse_record_date(F.col("__ps2"), cfg).alias("baseline2_date"),
+        F.col("__wk16").alias("week16_date"),
     )
     return with_subject_attributes(out, cfg)
 

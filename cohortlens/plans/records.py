@@ -11,6 +11,7 @@ from cohortlens.functions import (
     value_of_single_filled, visit_week_bin,
 )
 from cohortlens.operators import fill_within
+from cohortlens.sources.tables import export_order
 
 
 def records_scan(records: DataFrame, fields=None, events=None) -> DataFrame:
@@ -104,10 +105,16 @@ def event_order(cfg: StudyConfig = DEFAULT) -> list[Column]:
 
 
 def subject_fill(records: DataFrame, cols=("ps2_date",), cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Each column filled within its subject both ways: ``<c>_updown`` and ``<c>_downup``."""
-    out = fill_within(records, ["screen_id"], event_order(cfg), list(cols), "updown", "_updown")
-    out = fill_within(out, ["screen_id"], event_order(cfg), list(cols), "downup", "_downup")
-    return out
+    """Each column filled within its subject both ways: ``<c>_updown`` and ``<c>_downup``.
+
+    Rows are taken in visit order; rows that tie on event and repeat instance keep their export
+    order.
+    """
+    df = records.withColumn("__pos", export_order(records))
+    order = event_order(cfg) + [F.asc_nulls_last("__pos")]
+    out = fill_within(df, ["screen_id"], order, list(cols), "updown", "_updown")
+    out = fill_within(out, ["screen_id"], order, list(cols), "downup", "_downup")
+    return out.drop("__pos")
 
 
 def level_order(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

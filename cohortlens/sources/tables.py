@@ -6,7 +6,9 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.sources.schemas import SCHEMAS
 
@@ -42,3 +44,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder for one write of table ``name``; earlier writes are left untouched."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(output_root(spark), name, f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def export_order(df: DataFrame) -> Column:
+    """Position of each row in the export it was read from: (file path, row index in the file).
+
+    Exports carry meaning in their row order where keys repeat (two rows of the same subject,
+    event and repeat instance), so it breaks ties the way a reader of the file would. A DataFrame
+    that was not read straight from files has no such order, and the value is null.
+    """
+    try:
+        df.select(F.col("_metadata.file_path"), F.col("_metadata.row_index")).schema
+    except AnalysisException:
+        return F.lit(None).cast("struct<file_path:string,row_index:bigint>")
+    return F.struct(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index")
+    )
