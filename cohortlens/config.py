@@ -89,9 +89,6 @@ class StudyConfig:
     diary_weeks: int = 16
     # Pre-randomization diary days that form the baseline week.
     baseline_days: tuple[int, int] = (2, 8)
-    # Accepted call date and time layouts of the diary export.
-    call_date_formats: tuple[str, ...] = ("M/d/yyyy", "M/d/yy")
-    call_time_formats: tuple[str, ...] = ("H:mm", "h:mm a")
 
     # Record dates are ISO text.
     record_date_format: str = "yyyy-MM-dd"

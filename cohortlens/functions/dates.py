@@ -9,23 +9,63 @@ from cohortlens.config import DEFAULT, StudyConfig
 
 
 def parse_record_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
-    """Record dates are ISO text; surrounding blanks are ignored and anything else gives null."""
-    return F.try_to_date(F.trim(text), cfg.record_date_format)
+    """Record dates are ISO text; surrounding blanks are ignored and anything else gives null.
+
+    Only text shaped like a date reaches the parser, so free text costs no parse attempt.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, cfg.record_date_format))
+
+
+# Call dates are month/day/year with a four-digit or a two-digit (20yy) year; call times are a
+# 24-hour clock or a 12-hour clock with AM/PM.
+_CALL_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+_CLOCK_24 = r"^([0-9]{1,2}):([0-9]{2})$"
+_CLOCK_12 = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp])[Mm]$"
+
+
+def _int(text: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract(text, pattern, group).cast("int")
+
+
+def _call_date_parts(text: Column) -> tuple[Column, Column, Column]:
+    """(year, month, day) of a call date, all null unless the text has the call-date shape."""
+    ok = text.rlike(_CALL_DATE)
+    year_text = F.regexp_extract(text, _CALL_DATE, 3)
+    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")).otherwise(year_text.cast("int"))
+    return (
+        F.when(ok, year),
+        F.when(ok, _int(text, _CALL_DATE, 1)),
+        F.when(ok, _int(text, _CALL_DATE, 2)),
+    )
+
+
+def _clock(text: Column) -> tuple[Column, Column]:
+    """(hour 0-23, minute) of a call time; null unless the text has one of the clock shapes."""
+    h24 = F.when(text.rlike(_CLOCK_24), _int(text, _CLOCK_24, 1))
+    m24 = F.when(text.rlike(_CLOCK_24), _int(text, _CLOCK_24, 2))
+    is12 = text.rlike(_CLOCK_12)
+    h12 = _int(text, _CLOCK_12, 1)
+    pm = F.upper(F.regexp_extract(text, _CLOCK_12, 3)) == F.lit("P")
+    hour12 = F.when(is12 & h12.between(1, 12), F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
+    m12 = F.when(is12, _int(text, _CLOCK_12, 2))
+    return F.coalesce(h24, hour12), F.coalesce(m24, m12)
 
 
 def parse_call_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
-    """Diary call date in month/day/year with a four- or two-digit (20yy) year."""
-    return F.coalesce(*[F.try_to_date(text, f) for f in cfg.call_date_formats])
+    """Diary call date in month/day/year with a four- or two-digit (20yy) year; else null."""
+    y, m, d = _call_date_parts(text)
+    return F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def parse_call_datetime(date_text: Column, time_text: Column, cfg: StudyConfig = DEFAULT) -> Column:
     """Call time to the minute as ``timestamp_ntz``; null if either part fails to parse.
 
-    The date and the clock time are parsed separately and combined without a time zone, so the
-    result is the wall-clock time of the export whatever the session time zone is.
+    The parts are read with patterns and assembled without a time zone, so the result is the
+    wall-clock time of the export whatever the session time zone is; impossible dates and times
+    (February 30th, 25:00) give null. Matching the shape first keeps the date-time parser off
+    the text that cannot be a date, which keeps the step cheap on dirty exports.
     """
-    day = parse_call_date(date_text, cfg)
-    clock = F.coalesce(*[F.try_to_timestamp(time_text, F.lit(f)) for f in cfg.call_time_formats])
-    return F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), F.hour(clock), F.minute(clock), F.lit(0)
-    )
+    y, m, d = _call_date_parts(date_text)
+    hour, minute = _clock(time_text)
+    return F.try_make_timestamp_ntz(y, m, d, hour, minute, F.lit(0))

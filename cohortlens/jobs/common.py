@@ -8,6 +8,7 @@ from cohortlens.config import DEFAULT
 from cohortlens.plans.assignments import assignments_scan
 from cohortlens.plans.enrollment import enrollment
 from cohortlens.sources import read_table
+from cohortlens.sources.tables import spread
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "diary_calls")
+    """Diary calls, the largest export, spread over the cluster if it arrives in few splits."""
+    return spread(read_table(spark, data_dir, "diary_calls"))
 
 
 def arms(spark: SparkSession, data_dir: str) -> DataFrame:

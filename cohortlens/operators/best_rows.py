@@ -26,13 +26,17 @@ def keep_group_max(
     """
     names = list(order)
     tagged = df.withColumns({f"__o_{n}": e for n, e in order.items()})
-    best = tagged.groupBy(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)]).agg(
-        F.max(F.struct(*[F.col(f"__o_{n}").alias(n) for n in names])).alias("__best")
-    )
-    best = best.select(
-        *[f"__k_{i}" for i in range(len(keys))],
-        *[F.col("__best")[n].alias(f"__b_{n}") for n in names],
-    )
+    group = tagged.groupBy(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)])
+    if len(names) == 1:
+        # A single (numeric) order value aggregates in the hash aggregate without a sort.
+        best = group.agg(F.max(F.col(f"__o_{names[0]}")).alias(f"__b_{names[0]}"))
+    else:
+        best = group.agg(
+            F.max(F.struct(*[F.col(f"__o_{n}").alias(n) for n in names])).alias("__best")
+        ).select(
+            *[f"__k_{i}" for i in range(len(keys))],
+            *[F.col("__best")[n].alias(f"__b_{n}") for n in names],
+        )
     if drop_group is not None:
         best = best.where(~drop_group({n: F.col(f"__b_{n}") for n in names}))
     cond = None

@@ -57,21 +57,34 @@ def prepared_calls(scanned: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return df.withColumn("n_vals", n_vals.cast("int"))
 
 
+# The call rank packs (answers, no time, minute of the call) into one long, most significant
+# first: answers take the bits from 28 up, the no-time flag bit 27 and the minute (since 1970,
+# below 2^27 until the year 2225) the rest. Comparing ranks compares the three in that order.
+_ANSWER_SHIFT = 2**28
+_UNTIMED_BIT = 2**27
+
+
+def call_rank(n_vals: Column, call_datetime: Column) -> Column:
+    """Order of calls within a subject-day: fullest first, an untimed call above timed ones, then latest."""
+    day = F.datediff(call_datetime.cast("date"), F.lit("1970-01-01").cast("date"))
+    minute = F.coalesce(day * 1440 + F.hour(call_datetime) * 60 + F.minute(call_datetime), F.lit(0))
+    untimed = call_datetime.isNull().cast("long")
+    return n_vals.cast("long") * _ANSWER_SHIFT + untimed * _UNTIMED_BIT + minute.cast("long")
+
+
 def best_calls(prepared: DataFrame) -> DataFrame:
     """Per subject and diary day, the fullest call, then the latest; exact ties all stay.
 
     If any of the fullest calls has no parsed time, the latest time is unknown and the day is
-    dropped. A null day number forms its own group.
+    dropped. A null day number forms its own group. The winning rank is a map-side-combined
+    maximum joined back to the calls, so a subject with a very large share of the calls (a staff
+    test line) is spread over many tasks instead of being gathered into one.
     """
     return keep_group_max(
         prepared,
         ["screen_id", "daynumber"],
-        {
-            "n": F.col("n_vals"),
-            "untimed": F.col("call_datetime").isNull().cast("int"),
-            "t": F.col("call_datetime"),
-        },
-        drop_group=lambda best: best["untimed"] == 1,
+        {"rank": call_rank(F.col("n_vals"), F.col("call_datetime"))},
+        drop_group=lambda best: F.floor(best["rank"] / _UNTIMED_BIT) % 2 == 1,
     )
 
 
@@ -86,8 +99,12 @@ def gap_filled(best: DataFrame, days: DataFrame | None = None) -> DataFrame:
     Each subject gains rows up to its own last day only, and only for days present in the data
     (a day nobody kept is never added). ``filled`` marks the added rows. ``days`` gives the kept
     days of all subjects when ``best`` covers only some of them.
+
+    The kept calls are read three times (for the day set, the day ranks and the rows), so they
+    are checkpointed once: the calls are reduced a single time, and the lineage that a lost
+    executor would replay stops here.
     """
-    kept = best.where(F.col("daynumber") > 0)
+    kept = best.where(F.col("daynumber") > 0).checkpoint()
     return densify_days(kept, "screen_id", "daynumber", "filled", days)
 
 

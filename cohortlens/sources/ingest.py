@@ -11,7 +11,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import normalize_subject_id, parse_call_datetime, session_of
 from cohortlens.plans.diary import numeric_measures
 from cohortlens.sources.schemas import DIARY_CALLS, VISIT_RECORDS
-from cohortlens.sources.tables import fresh_path
+from cohortlens.sources.tables import export_order, fresh_path
 
 
 class Ingested(NamedTuple):
@@ -95,51 +95,54 @@ def ingest_calls(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) ->
 
 
 RECORD_IDENTITY = ["screen_id", "redcap_event_name", "redcap_repeat_instance"]
+ORDER = "__order"
 
 
-def merge_records(current: DataFrame, batch: DataFrame, order: Column, identity=RECORD_IDENTITY) -> DataFrame:
+def merge_records(current: DataFrame, batch: DataFrame, order: str = ORDER, identity=RECORD_IDENTITY) -> DataFrame:
     """The current records with a newer export merged in by identity; the newest export wins.
 
-    For every identity in the batch the batch row replaces the current rows (the last in ``order``
-    if the batch repeats an identity); other identities are unchanged. A null repeat instance
-    equals a null instance. Rows without a subject id are rejected. Merging the same batch again
-    gives the same table. The last batch row per identity is chosen with ``max_by``, which is
-    combined on the map side, so a heavily repeated identity does not gather in one task.
+    For every identity in the batch the batch row replaces the current rows (the last by the
+    batch's ``order`` column if the batch repeats an identity); other identities are unchanged.
+    A null repeat instance equals a null instance. Batch rows without a subject id are rejected.
+    Merging the same batch again gives the same table.
+
+    The last batch row per identity is chosen with ``max_by``, which is combined on the map
+    side, so a heavily repeated identity does not gather in one task; the replaced identities
+    are removed with a null-safe anti join, which the planner runs as a hash join.
     """
     cols = current.columns
     b = batch.where(F.col("screen_id").isNotNull())
     latest = b.groupBy(*[F.col(k).alias(f"__id_{i}") for i, k in enumerate(identity)]).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row")
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("__row")
     )
     ids = latest.select(*[f"__id_{i}" for i in range(len(identity))])
     cond = None
     for i, k in enumerate(identity):
         c = current[k].eqNullSafe(ids[f"__id_{i}"])
         cond = c if cond is None else cond & c
-    kept = current.where(F.col("screen_id").isNotNull()).join(ids, cond, "left_anti")
+    kept = current.join(ids, cond, "left_anti")
     return kept.unionByName(latest.select("__row.*"))
 
 
-def upsert_records(spark: SparkSession, table_path: str, batch: DataFrame, order: Column) -> str:
+def rejected_batch_rows(batch: DataFrame) -> DataFrame:
+    """Batch rows the merge rejects: those without a subject id."""
+    return batch.where(F.col("screen_id").isNull())
+
+
+def upsert_records(spark: SparkSession, table_path: str, batch: DataFrame, order: str = ORDER) -> str:
     """Write the merge of ``batch`` into the table at ``table_path`` as a new table version.
 
     Returns the path of the new version. The previous version is left in place, so a failed run
     never damages the current table and a re-run starts from the same state.
     """
     current = spark.read.parquet(table_path)
-    merged = merge_records(current, batch.select(*current.columns), order)
+    merged = merge_records(current, batch.select(*current.columns, order), order)
     out = fresh_path(spark, "records_versions")
     merged.write.parquet(out)
     return out
 
 
-def batch_order() -> Column:
-    """Export order of rows read from files: file name, then row position within the file."""
-    return F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-
-
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
     """Read a records export with its declared schema and an ``__order`` column of export order."""
     df = spark.read.schema(VISIT_RECORDS).parquet(path)
-    return df.withColumn("__order", batch_order())
-
+    return df.withColumn(ORDER, export_order(df))

@@ -60,3 +60,17 @@ def export_order(df: DataFrame) -> Column:
     return F.struct(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index")
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when the export arrives in too few splits.
+
+    An export written as one file with one row group is read by a single task, and every narrow
+    step before the first shuffle (id normalization, parsing, partial aggregation) would run in
+    that task alone. When the scan yields fewer partitions than the default parallelism, the rows
+    are dealt round-robin over that many partitions; a scan of many files is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -31,11 +31,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return float(f"{v:.10g}") + 0.0
     if isinstance(v, int):
         return v
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6) + 0.0
+        return float(f"{float(v):.10g}") + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
