@@ -47,6 +47,11 @@ def analysis_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir)
 
 
+def analysis_set_all_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Described events of all subjects, pilots included, with their arm."""
+    return ae.ae_analysis_set(_clean(spark, data_dir), arms(spark, data_dir), filter_proper=False)
+
+
 def review_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis set cut for manual review."""
     return ae.ae_review_set(_analysis(spark, data_dir))

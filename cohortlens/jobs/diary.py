@@ -29,6 +29,12 @@ def ingested_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct calls the ingestion sets aside (no subject id or no diary day), with the reason."""
+    out = ingest_calls(spark, table_path(data_dir, "diary_calls"), DEFAULT)
+    return out.quarantine.select("screen_id", "daynumber", "calldate", "calltime", "callerid", "reason")
+
+
 def best_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fullest, then latest, call of each subject and day."""
     return _best(spark, data_dir).select("screen_id", "daynumber", "call_datetime", "n_vals", "callerid")

@@ -246,6 +246,11 @@ RECORDS_SCAN = f"""SELECT screen_id, redcap_event_name, redcap_repeat_instance,
   screen_race___1, screen_race___2, screen_race___3, screen_race___4, screen_race___5, screen_race___6
 FROM visit_records WHERE redcap_event_name = '{_C.screening_event}'"""
 
+RECORDS_QUARANTINE = f"""SELECT screen_id, redcap_event_name, redcap_repeat_instance,
+  CASE WHEN screen_id IS NULL THEN 'null id' ELSE 'unknown event' END AS reason
+FROM (SELECT DISTINCT * FROM visit_records)
+WHERE screen_id IS NULL OR NOT coalesce(list_contains({EVENTS}, redcap_event_name), false)"""
+
 RECORDS_INGEST = f"""SELECT screen_id, redcap_event_name, {session()} AS session
 FROM (SELECT DISTINCT * FROM visit_records)
 WHERE screen_id IS NOT NULL AND list_contains({EVENTS}, redcap_event_name)"""
@@ -394,6 +399,13 @@ wb AS (SELECT *, {diary_bin('week')} AS week_bin FROM weekly)"""
 
 DIARY_WEEKLY = f"WITH {WEEKLY_CTE} SELECT * EXCLUDE (week_bin) FROM wb"
 
+# A stream of all the calls ends in the same daily and weekly diary as the batch job.
+STREAMED_DAILY_DIARY = f"""WITH {DAILY_CTE}
+SELECT screen_id, daynumber, week, call_datetime, n_vals, {", ".join(MEASURES)} FROM daily"""
+
+STREAMED_WEEKLY_DIARY = f"""WITH {WEEKLY_CTE}
+SELECT screen_id, week, letter_code, {", ".join(f"{m}_mean, {m}_n" for m in MEASURES)} FROM weekly"""
+
 DIARY_PRIMARY_OUTCOME = f"""WITH {WEEKLY_CTE}
 SELECT screen_id, week, letter_code, studycigs_mean, nonstudycigs_mean, studycigs_n, nonstudycigs_n
 FROM weekly WHERE week = 'week16'"""
@@ -477,6 +489,12 @@ SELECT project, week_bin, 'zero_days' AS name, trt_grp, NULLIF(zero_days, 0) AS
 UNION ALL SELECT project, week_bin, 'six_plus_days', trt_grp, NULLIF(six_plus_days, 0) FROM g
 UNION ALL SELECT project, week_bin, 'six_plus_pods', trt_grp, NULLIF(six_plus_pods, 0) FROM g"""
 
+DIARY_QUARANTINE = f"""WITH r AS (SELECT DISTINCT * FROM diary_calls)
+SELECT screen_id, daynumber, calldate, calltime, callerid,
+       CASE WHEN screen_id IS NULL THEN 'null id' ELSE 'null day' END AS reason
+FROM (SELECT {norm_id('subjectid')} AS screen_id, daynumber, calldate, calltime, callerid FROM r)
+WHERE screen_id IS NULL OR daynumber IS NULL"""
+
 DIARY_INGEST = f"""WITH r AS (SELECT DISTINCT * FROM diary_calls)
 SELECT * FROM (
   SELECT {norm_id('subjectid')} AS screen_id, daynumber, calldate, calltime, callerid, {CALL_TS} AS call_datetime,
@@ -567,6 +585,10 @@ aea AS (SELECT c.*, a.menthol_status, a.trt_grp, a.overall_group
         WHERE substring(c.screen_id, 4, 1) <> '9' AND c.ae_descrip IS NOT NULL)"""
 
 AE_ANALYSIS_SET = f"WITH {AE_ANALYSIS_CTE} SELECT * FROM aea"
+
+AE_ANALYSIS_SET_ALL_COHORTS = f"""WITH {AE_CLEAN_CTE}, {ARMS_CTE}
+SELECT c.*, a.menthol_status, a.trt_grp, a.overall_group
+FROM aec c LEFT JOIN arms a ON a.screen_id = c.screen_id WHERE c.ae_descrip IS NOT NULL"""
 AE_REVIEW_SET = f"WITH {AE_ANALYSIS_CTE} SELECT screen_id, description, ae_descrip, ae_meddra FROM aea"
 
 AE_SUBJECT_COUNTS = f"""WITH {AE_ANALYSIS_CTE}
@@ -648,6 +670,7 @@ ORACLES = {
     "attach_assignments": ATTACH_ASSIGNMENTS,
     "records_scan": RECORDS_SCAN,
     "records_ingest": RECORDS_INGEST,
+    "records_quarantine": RECORDS_QUARANTINE,
     "demographics": DEMOGRAPHICS,
     "demographics_sex": DEMOGRAPHICS_SEX,
     "demographics_ethnicity": DEMOGRAPHICS_ETHNICITY,
@@ -659,11 +682,14 @@ ORACLES = {
     "accrual_series": ACCRUAL_SERIES,
     "diary_scan": DIARY_SCAN,
     "diary_ingest": DIARY_INGEST,
+    "diary_quarantine": DIARY_QUARANTINE,
     "diary_best_call": DIARY_BEST_CALL,
     "diary_gap_fill": DIARY_GAP_FILL,
     "diary_anchor": DIARY_ANCHOR,
     "diary_study_week": DIARY_STUDY_WEEK,
     "diary_daily": DIARY_DAILY,
+    "diary_calls_stream_daily": STREAMED_DAILY_DIARY,
+    "diary_calls_stream_weekly": STREAMED_WEEKLY_DIARY,
     "diary_weekly": DIARY_WEEKLY,
     "diary_primary_outcome": DIARY_PRIMARY_OUTCOME,
     "diary_week_bin": DIARY_WEEK_BIN,
@@ -682,6 +708,7 @@ ORACLES = {
     "ae_code_resolve": AE_CODE_RESOLVE,
     "ae_clean": AE_CLEAN,
     "ae_analysis_set": AE_ANALYSIS_SET,
+    "ae_analysis_set_all": AE_ANALYSIS_SET_ALL_COHORTS,
     "ae_review_set": AE_REVIEW_SET,
     "ae_subject_counts": AE_SUBJECT_COUNTS,
     "ae_term_counts": AE_TERM_COUNTS,

@@ -23,6 +23,12 @@ def ingested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.rows.select("screen_id", "redcap_event_name", "session")
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct record rows the ingestion sets aside (no subject id, or an unknown event), with the reason."""
+    out = ingest_records(spark, table_path(data_dir, "visit_records"), DEFAULT)
+    return out.quarantine.select("screen_id", "redcap_event_name", "redcap_repeat_instance", "reason")
+
+
 def subject_project_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project and site of every subject id in the records."""
     return rp.subject_project_site(records(spark, data_dir))

@@ -21,13 +21,20 @@ from cohortlens.operators import densify_days, keep_group_max, summary_stats
 from cohortlens.operators.grid import complete_grid
 from cohortlens.plans.assignments import attach_arms
 from cohortlens.plans.records import with_subject_attributes
+from cohortlens.sources.tables import materialize
 
 RAW_COLUMNS = ["subjectid", "calldate", "calltime", "callerid", "daynumber"]
 
 
 def diary_scan(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Raw calls with lower-case column names and normalized subject ids; values otherwise as given."""
+    """Raw calls with lower-case column names and normalized subject ids.
+
+    An empty text cell means no answer and becomes null, as in the tab-separated export; any
+    other text, ``NA`` included, is kept as given.
+    """
     df = raw.toDF(*[c.lower() for c in raw.columns])
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    df = df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
     return df.withColumn("subjectid", normalize_subject_id(F.col("subjectid"), cfg))
 
 
@@ -104,7 +111,7 @@ def gap_filled(best: DataFrame, days: DataFrame | None = None) -> DataFrame:
     are checkpointed once: the calls are reduced a single time, and the lineage that a lost
     executor would replay stops here.
     """
-    kept = best.where(F.col("daynumber") > 0).checkpoint()
+    kept = materialize(best.where(F.col("daynumber") > 0))
     return densify_days(kept, "screen_id", "daynumber", "filled", days)
 
 

@@ -30,17 +30,24 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     b = b.config("spark.driver.memory", "8g")
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="cohortlens-ckpt-"))
     return spark
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The session's checkpoint directory; a fresh local one is set only if none is configured."""
+    """The session's checkpoint directory, set only if none is configured.
+
+    The cluster's ``spark.checkpoint.dir`` is used when present. Otherwise ``fallback`` if
+    given (local runs and tests pass a scratch folder), else a folder under the SQL warehouse
+    directory, which on a cluster is shared storage like the tables themselves.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    path = conf or fallback or tempfile.mkdtemp(prefix="cohortlens-ckpt-")
-    sc.setCheckpointDir(path)
+    if not conf and not fallback:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        fallback = warehouse.rstrip("/") + "/cohortlens-checkpoints"
+    sc.setCheckpointDir(conf or fallback)
     return sc.getCheckpointDir()

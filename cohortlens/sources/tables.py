@@ -74,3 +74,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint directory and continue from the copy.
+
+    Used where a plan reads the same intermediate result several times: it is computed once,
+    and the lineage a lost executor would have to replay ends here.
+    """
+    from cohortlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

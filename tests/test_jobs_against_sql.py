@@ -14,6 +14,7 @@ from cohortlens.jobs.oracle_sql import oracle_queries
 JOBS = {
     "records_scan": rj.screening_race_scan,
     "records_ingest": rj.ingested_records,
+    "records_quarantine": rj.quarantined_records,
     "subject_project_site": rj.subject_project_site,
     "subject_cohort": rj.subject_cohort,
     "subject_id_normalize": rj.distinct_subject_ids,
@@ -30,6 +31,7 @@ JOBS = {
     "protocol_violations": rj.violation_notes,
     "diary_scan": dj.scanned_calls,
     "diary_ingest": dj.ingested_calls,
+    "diary_quarantine": dj.quarantined_calls,
     "diary_best_call": dj.best_calls,
     "diary_gap_fill": dj.gap_filled_days,
     "diary_anchor": dj.anchored_days,
@@ -67,6 +69,7 @@ JOBS = {
     "ae_code_resolve": ae.resolved_codes,
     "ae_clean": ae.cleaned_events,
     "ae_analysis_set": ae.analysis_set,
+    "ae_analysis_set_all": ae.analysis_set_all_cohorts,
     "ae_review_set": ae.review_set,
     "ae_subject_counts": ae.subjects_by_severity,
     "ae_term_counts": ae.subjects_by_term_arm_severity,
