@@ -39,7 +39,7 @@ def attrs(c: str = "screen_id") -> str:
 
 
 def iso_date(c: str) -> str:
-    return f"CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE)"
+    return f"CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)"
 
 
 def norm_id(c: str) -> str:

@@ -10,6 +10,7 @@ from cohortlens.functions import cohort_of
 from cohortlens.operators import complete_grid
 from cohortlens.plans.assignments import attach_arms
 from cohortlens.plans.records import decode_labels
+from cohortlens.sources.tables import broadcast_if_small
 
 
 def ae_records(ae: DataFrame, codebook: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -48,10 +49,10 @@ def ae_clean(records: DataFrame, terminology: DataFrame, cfg: StudyConfig = DEFA
 
     ``description`` keeps the reporter's text when it mentions a score change (case-insensitive),
     else the terminology term; a null text gives a null description. The terminology is a fixed
-    lookup of under a thousand terms and is broadcast.
+    lookup of under a thousand terms; it is broadcast after its size is checked.
     """
     df = ae_code_resolve(records, cfg)
-    terms = F.broadcast(terminology.select(F.col("meddra_code").alias("__code"), "ctcae_term"))
+    terms = broadcast_if_small(terminology.select(F.col("meddra_code").alias("__code"), "ctcae_term"))
     df = df.join(terms, df["ae_meddra"] == terms["__code"], "left")
     words = "|".join(cfg.score_change_words)
     desc = (

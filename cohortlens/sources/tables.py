@@ -86,3 +86,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``, else unchanged.
+
+    For lookups that are small by nature (terminology, code lists) but arrive as data: the count
+    is checked before every executor is asked to hold a copy, and a larger table is left to the
+    planner's shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
