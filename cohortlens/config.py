@@ -90,8 +90,8 @@ class StudyConfig:
     # Pre-randomization diary days that form the baseline week.
     baseline_days: tuple[int, int] = (2, 8)
 
-    # Record dates are ISO text.
-    record_date_format: str = "yyyy-MM-dd"
+    # Record dates are ISO text; one-digit months and days are accepted.
+    record_date_format: str = "yyyy-M-d"
 
     # Visit-form column prefixes: odd weeks, even weeks and the randomization visit.
     odd_prefix: str = "podd_"

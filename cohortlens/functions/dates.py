@@ -9,12 +9,14 @@ from cohortlens.config import DEFAULT, StudyConfig
 
 
 def parse_record_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
-    """Record dates are ISO ``yyyy-MM-dd`` text; anything else gives null.
+    """Record dates are ISO year-month-day text; anything else gives null.
 
-    The export's malformed dates (US order, slashes, words, stray blanks) are all rejected alike.
-    Only text shaped like a date reaches the parser, so free text costs no parse attempt.
+    Surrounding blanks are ignored and the month and day may have one digit, as a C-style
+    ``strptime`` reads them; US order, slashes and words give null. Only text shaped like a date
+    reaches the parser, so free text costs no parse attempt.
     """
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, cfg.record_date_format))
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, cfg.record_date_format))
 
 
 # Call dates are month/day/year with a four-digit or a two-digit (20yy) year; call times are a

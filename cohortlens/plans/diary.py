@@ -18,7 +18,6 @@ from cohortlens.functions import (
     to_number,
 )
 from cohortlens.operators import densify_days, keep_group_max, summary_stats
-from cohortlens.operators.grid import complete_grid
 from cohortlens.plans.assignments import attach_arms
 from cohortlens.plans.records import with_subject_attributes
 from cohortlens.sources.tables import materialize
@@ -38,11 +37,6 @@ def diary_scan(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return df.withColumn("subjectid", normalize_subject_id(F.col("subjectid"), cfg))
 
 
-def read_diary_text(spark, path: str) -> DataFrame:
-    """Read a tab-separated diary export with a header; only the empty string is null."""
-    return spark.read.csv(path, sep="\t", header=True, nullValue="", emptyValue=None, escape='"')
-
-
 def numeric_measures(df: DataFrame, cfg: StudyConfig = DEFAULT) -> dict[str, Column]:
     """The twenty measures as doubles; text that is not a number becomes null."""
     out = {}
@@ -95,11 +89,6 @@ def best_calls(prepared: DataFrame) -> DataFrame:
     )
 
 
-def kept_days(best: DataFrame) -> DataFrame:
-    """The positive diary days on which some subject has a kept call (one column, ``daynumber``)."""
-    return best.where(F.col("daynumber") > 0).select("daynumber").distinct()
-
-
 def gap_filled(best: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Positive-day best calls plus an empty row for each missed day that some subject kept.
 
@@ -321,7 +310,3 @@ def ecig_threshold_counts(weekly: DataFrame, cfg: StudyConfig = DEFAULT, toleran
 def product_use_report(weekly: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The safety board's cigarette-use table: stats of weekly study and non-study cigarettes."""
     return use_summary(weekly, ("studycigs", "nonstudycigs"), cfg)
-
-
-def grid_complete(df: DataFrame, row_keys, col_keys, value, fill):
-    return complete_grid(df, row_keys, col_keys, value, fill)

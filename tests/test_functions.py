@@ -61,10 +61,11 @@ def test_parse_call_datetime_formats(spark):
 
 
 def test_parse_record_date(spark):
-    df = spark.createDataFrame([("2021-03-15",), (" 2021-03-15",), ("03/15/2021",), ("2021/03/15",),
-                                ("unknown",), (None,)], "d string")
+    df = spark.createDataFrame([("2021-03-15",), (" 2021-03-15",), ("2021-3-5 ",), ("03/15/2021",),
+                                ("2021/03/15",), ("unknown",), ("2021-02-30",), (None,)], "d string")
     got = [r[0] for r in df.select(parse_record_date(F.col("d"))).collect()]
-    assert got == [dt.date(2021, 3, 15), None, None, None, None, None]
+    assert got == [dt.date(2021, 3, 15), dt.date(2021, 3, 15), dt.date(2021, 3, 5), None, None, None,
+                   None, None]
 
 
 def test_study_week_boundaries(spark):

@@ -55,3 +55,23 @@ def test_validate_records_sets_aside_bad_rows_once(spark):
     assert reasons == [("b", "unknown event"), ("c", "null id"), ("d", "unknown event")]
     assert valid.count() + rejected.count() == spark.createDataFrame(rows, SCHEMA).distinct().count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_diary_text_export_round_trip(spark, tmp_path):
+    from cohortlens.sources.exports import read_diary_calls_text
+    from cohortlens.sources.schemas import DIARY_CALLS
+
+    measures = [f.name for f in DIARY_CALLS.fields[5:]]
+    header = ["SubjectID", "CallDate", "CallTime", "CallerID", "DayNumber"] + measures
+    lines = [
+        ["xa01", "3/1/2021", "9:00", "c1", "1"] + ["1"] * 20,
+        ["X-A01", "3/2/21", "", "", "2"] + ["", "NA", " 3"] + ["x"] + ["0"] * 16,
+    ]
+    path = tmp_path / "calls.tsv"
+    path.write_text("\n".join("\t".join(r) for r in [header] + lines) + "\n")
+    got = read_diary_calls_text(spark, str(path)).collect()
+    assert [f.name for f in DIARY_CALLS.fields] == list(got[0].asDict())
+    first, second = got
+    assert (first.subjectid, first.daynumber, first.cigs, first.studycigs) == ("xa01", 1, 1, "1")
+    assert (second.calltime, second.callerid, second.cigs) == (None, None, None)
+    assert (second.studycigs, second.nonstudycigs, second.smokeless) == ("NA", " 3", None)
