@@ -62,6 +62,11 @@ def subjects_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ae.ae_subject_counts(_analysis(spark, data_dir))
 
 
+def subjects_by_arm_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subjects per arm (null arm kept) and severity level."""
+    return ae.ae_subject_counts_by_arm(_analysis(spark, data_dir))
+
+
 def subjects_by_term_arm_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subjects per description, arm and severity."""
     return ae.ae_term_counts(_analysis(spark, data_dir)).select("description", "trt_grp", "ae_sev", "n")

@@ -594,6 +594,9 @@ AE_REVIEW_SET = f"WITH {AE_ANALYSIS_CTE} SELECT screen_id, description, ae_descr
 AE_SUBJECT_COUNTS = f"""WITH {AE_ANALYSIS_CTE}
 SELECT ae_sev, count(DISTINCT screen_id) AS n FROM aea WHERE ae_sev IS NOT NULL GROUP BY ae_sev"""
 
+AE_SUBJECT_COUNTS_BY_ARM = f"""WITH {AE_ANALYSIS_CTE}
+SELECT trt_grp, ae_sev, count(DISTINCT screen_id) AS n FROM aea WHERE ae_sev IS NOT NULL GROUP BY trt_grp, ae_sev"""
+
 AE_TERM_COUNTS = f"""WITH {AE_ANALYSIS_CTE},
 f AS (SELECT * FROM aea WHERE description IS NOT NULL AND trt_grp IS NOT NULL AND ae_sev IS NOT NULL),
 n AS (SELECT description, trt_grp, ae_sev, count(DISTINCT screen_id) AS n FROM f GROUP BY ALL),
@@ -711,6 +714,7 @@ ORACLES = {
     "ae_analysis_set_all": AE_ANALYSIS_SET_ALL_COHORTS,
     "ae_review_set": AE_REVIEW_SET,
     "ae_subject_counts": AE_SUBJECT_COUNTS,
+    "ae_subject_counts_by_arm": AE_SUBJECT_COUNTS_BY_ARM,
     "ae_term_counts": AE_TERM_COUNTS,
     "ae_incidence_report": AE_INCIDENCE_REPORT,
     "prescreens": PRESCREENS,

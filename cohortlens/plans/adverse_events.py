@@ -85,6 +85,12 @@ def ae_subject_counts(analysis: DataFrame, var: str = "ae_sev") -> DataFrame:
     return df.groupBy(var).agg(F.count(F.lit(1)).alias("n"))
 
 
+def ae_subject_counts_by_arm(analysis: DataFrame, var: str = "ae_sev") -> DataFrame:
+    """Distinct subjects per arm and non-null level of ``var``; the null arm is its own group."""
+    df = analysis.where(F.col(var).isNotNull()).select("trt_grp", var, "screen_id").distinct()
+    return df.groupBy("trt_grp", var).agg(F.count(F.lit(1)).alias("n"))
+
+
 def ae_term_counts(analysis: DataFrame, var: str = "ae_sev") -> DataFrame:
     """Distinct subjects per description, arm and level; 0 for absent combinations.
 

@@ -72,6 +72,7 @@ JOBS = {
     "ae_analysis_set_all": ae.analysis_set_all_cohorts,
     "ae_review_set": ae.review_set,
     "ae_subject_counts": ae.subjects_by_severity,
+    "ae_subject_counts_by_arm": ae.subjects_by_arm_severity,
     "ae_term_counts": ae.subjects_by_term_arm_severity,
     "ae_incidence_report": ae.incidence_report,
     "prescreens": pj.kept_prescreens,
