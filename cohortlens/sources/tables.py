@@ -34,7 +34,11 @@ def output_root(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_DIR_KEY, None)
     if conf:
         return conf
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    base = current or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base.rstrip("/"), "cohortlens-tables")
@@ -70,10 +74,13 @@ def spread(df: DataFrame) -> DataFrame:
     that task alone. When the scan yields fewer partitions than the default parallelism, the rows
     are dealt round-robin over that many partitions; a scan of many files is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the layout to the server.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 def materialize(df: DataFrame) -> DataFrame:
