@@ -90,8 +90,10 @@ def _verified_links(members: DataFrame, threshold: float, window: int) -> DataFr
         a, b = a[met], b[met]
         # Texts that share several bands meet several times; the first shared band counts.
         bands = np.array(table["bands"].to_pylist(), dtype=np.int64)
-        first = (bands[a] == bands[b]).argmax(axis=1) == table["band"].to_numpy()[a]
-        a, b = a[first], b[first]
+        before = np.zeros(len(a), dtype=bool)
+        for k in range(table["band"][0].as_py()):
+            before |= bands[a, k] == bands[b, k]
+        a, b = a[~before], b[~before]
         copies = table["copies"].to_numpy()
         links = np.bincount(a, weights=copies[b], minlength=len(keys)) + np.bincount(b, weights=copies[a], minlength=len(keys))
         least = _least_linked(len(keys), a, b)

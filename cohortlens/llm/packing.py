@@ -6,7 +6,7 @@ inside a sentence more, and a window costs the padding it needs. A window of ``n
 ``size - n``, or nothing if ``n`` is a power of two. The best window that ends at a cut is the least
 entry of a sliding range of earlier cuts, which a monotone queue gives in constant time.
 
-Streams are packed a few million characters at a time. The last window of each such part is not
+Streams are packed about a million characters at a time. The last window of each such part is not
 written but begins the next part, so memory is bounded and only the end of a partition is padded.
 
 Defined results: a null text counts as empty, and an empty document is its end id alone. Ids may be
@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from cohortlens.llm.text_blocks import text_blocks
 from cohortlens.llm.tokens import StretchTokenizer, valid_utf8
 
-BLOCK_BYTES = 4 << 20
 #: Costs in padding tokens: of cuts at a sentence end and inside a sentence, and of a window that is
 #: shorter than a full one although it needs no padding.
 SENTENCE_CUT, INNER_CUT, SHORT_WINDOW = 1.0, 24.0, 1.0
@@ -152,7 +151,7 @@ def pack_documents(
 
         for batch in batches:
             row = 0
-            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            for block in text_blocks(batch.column(1)):
                 block = valid_utf8(block)
                 new, own, positions, at = encoder.encode(block, end_id)
                 before_it = np.maximum(at - 1, 0)

@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Hashes have this many bits; each histogram splits a bucket by LEVEL_BITS of them.
 HASH_BITS, LEVEL_BITS, LEVELS = 60, 12, 3
 MAX_COPIES = 3
+#: Plans of more sources than this (a few megabytes) are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -93,6 +95,8 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], max_copies: int = MA
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows with ``source`` and ``draw``, each with its source's plan and ``n_copies`` to take."""
     plan = plan.withColumnRenamed("source", "_source")
+    # Sent to every task, the plan spares the rows a shuffle by source, whose largest may be huge.
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     found = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
     return found.withColumn("n_copies", F.col("copies") + F.when(F.col("draw") < F.col("limit"), 1).otherwise(0)).drop("_source", "copies", "limit")
 

@@ -15,7 +15,7 @@ import numpy as np
 
 from cohortlens.llm.text_blocks import _SPACE, TextBlock
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 250_000
 #: How the vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
