@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.config import DEFAULT
 from cohortlens.jobs.common import arms, codebook, enrolled, records
 from cohortlens.plans import accrual as ap
 from cohortlens.plans import demographics as dm
@@ -51,24 +52,28 @@ def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     return dm.demographic_population(demographics(spark, data_dir), enrolled(spark, data_dir))
 
 
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics(spark, data_dir).where("pi_prop = 'proper'")
+
+
 def demographics_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-study screenings by sex and site."""
-    return dm.demographic_counts(_population(spark, data_dir), "screen_sex")
+    return dm.demographic_counts(_screened(spark, data_dir), "screen_sex")
 
 
 def demographics_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-study screenings by ethnicity and site."""
-    return dm.demographic_counts(_population(spark, data_dir), "latino")
+    return dm.demographic_counts(_screened(spark, data_dir), "latino")
 
 
 def demographics_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-study screenings by race and site."""
-    return dm.demographic_counts(_population(spark, data_dir), "race")
+    return dm.demographic_counts(_screened(spark, data_dir), "race")
 
 
 def demographics_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age of main-study screenings per site."""
-    return dm.demographic_age(_population(spark, data_dir))
+    return dm.demographic_age(_screened(spark, data_dir))
 
 
 def demographic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +81,28 @@ def demographic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return dm.demographic_tables(_population(spark, data_dir))
 
 
+def _randomized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dm.randomized_population(demographics(spark, data_dir), enrolled(spark, data_dir))
+
+
+def randomized_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex, ethnicity, race and mean age of randomized subjects, one column per site."""
+    return dm.demographic_table_wide(_randomized(spark, data_dir), "table2", DEFAULT.site_names, None, "no_site")
+
+
+def randomized_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex, ethnicity, race and mean age of randomized subjects, one column per arm."""
+    letters = ["A3", "C3", "T3", "Q3", "D3", "G3", "S3", "B3", "E3", "R3"]
+    return dm.demographic_table_wide(_randomized(spark, data_dir), "table3", letters, "other_arm", "no_arm")
+
+
+def screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligibility and exclusion reasons of all screenings, pilots included; written to a new table."""
+    path = fresh_path(spark, "screening_report")
+    ep.screening_counts(enrollment_table(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def accrual_project1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative randomizations of Project 1 by date."""
     return ap.accrual_actual(enrolled(spark, data_dir), "Project 1").select("date", "randomized")

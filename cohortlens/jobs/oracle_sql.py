@@ -275,10 +275,10 @@ pop AS (SELECT d.*, e.baseline2_date IS NOT NULL AS randomized
         FROM dem d LEFT JOIN (SELECT screen_id, baseline2_date FROM enrl) e ON e.screen_id = d.screen_id
         WHERE d.pi_prop = 'proper')"""
 
-DEMOGRAPHICS_SEX = f"WITH {POPULATION_CTE} SELECT screen_sex, site, count(*) AS n FROM pop GROUP BY ALL"
-DEMOGRAPHICS_ETHNICITY = f"WITH {POPULATION_CTE} SELECT latino, site, count(*) AS n FROM pop GROUP BY ALL"
-DEMOGRAPHICS_RACE = f"WITH {POPULATION_CTE} SELECT race, site, count(*) AS n FROM pop GROUP BY ALL"
-DEMOGRAPHICS_AGE = f"WITH {POPULATION_CTE} SELECT site, avg(screen_age) AS mean_age FROM pop GROUP BY ALL"
+DEMOGRAPHICS_SEX = f"WITH {DEMOGRAPHICS_CTE} SELECT screen_sex, site, count(*) AS n FROM dem WHERE pi_prop = 'proper' GROUP BY ALL"
+DEMOGRAPHICS_ETHNICITY = f"WITH {DEMOGRAPHICS_CTE} SELECT latino, site, count(*) AS n FROM dem WHERE pi_prop = 'proper' GROUP BY ALL"
+DEMOGRAPHICS_RACE = f"WITH {DEMOGRAPHICS_CTE} SELECT race, site, count(*) AS n FROM dem WHERE pi_prop = 'proper' GROUP BY ALL"
+DEMOGRAPHICS_AGE = f"WITH {DEMOGRAPHICS_CTE} SELECT site, avg(screen_age) AS mean_age FROM dem WHERE pi_prop = 'proper' GROUP BY ALL"
 
 
 def _dem_table(name: str, where: str, stratum: str) -> str:

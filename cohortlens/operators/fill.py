@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PLACE = "__place"
 
-def _filled(col: str, part, order, direction: str) -> Column:
-    w_down = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w_up = Window.partitionBy(*part).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    down = F.last(F.col(col), ignorenulls=True).over(w_down)
-    up = F.first(F.col(col), ignorenulls=True).over(w_up)
+
+def _filled(col: str, part, direction: str) -> Column:
+    # Both ways the frame only grows, so each row costs the same however large its group is.
+    seen = (Window.unboundedPreceding, 0)
+    down = F.last(F.col(col), ignorenulls=True).over(Window.partitionBy(*part).orderBy(_PLACE).rowsBetween(*seen))
+    up = F.last(F.col(col), ignorenulls=True).over(Window.partitionBy(*part).orderBy(F.desc(_PLACE)).rowsBetween(*seen))
     if direction == "updown":
         return F.coalesce(up, down)
     if direction == "downup":
@@ -28,4 +30,5 @@ def fill_within(df: DataFrame, part, order, cols, direction: str = "updown", suf
     ``updown`` takes the next non-null value, else the previous one; ``downup`` the previous, else
     the next. With a ``suffix`` the filled values go to new columns and the originals stay.
     """
-    return df.withColumns({f"{c}{suffix}": _filled(c, part, order, direction) for c in cols})
+    placed = df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    return placed.withColumns({f"{c}{suffix}": _filled(c, part, direction) for c in cols}).drop(_PLACE)

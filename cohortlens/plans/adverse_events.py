@@ -10,7 +10,6 @@ from cohortlens.functions import cohort_of
 from cohortlens.operators import complete_grid
 from cohortlens.plans.assignments import attach_arms
 from cohortlens.plans.records import decode_labels
-from cohortlens.sources.tables import broadcast_if_small
 
 
 def ae_records(ae: DataFrame, codebook: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -52,7 +51,7 @@ def ae_clean(records: DataFrame, terminology: DataFrame, cfg: StudyConfig = DEFA
     lookup of under a thousand terms; it is broadcast after its size is checked.
     """
     df = ae_code_resolve(records, cfg)
-    terms = broadcast_if_small(terminology.select(F.col("meddra_code").alias("__code"), "ctcae_term"))
+    terms = terminology.select(F.col("meddra_code").alias("__code"), "ctcae_term")
     df = df.join(terms, df["ae_meddra"] == terms["__code"], "left")
     words = "|".join(cfg.score_change_words)
     desc = (

@@ -59,18 +59,18 @@ def prepared_calls(scanned: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 
 # The call rank packs (answers, no time, minute of the call) into one long, most significant
-# first: answers take the bits from 28 up, the no-time flag bit 27 and the minute (since 1970,
-# below 2^27 until the year 2225) the rest. Comparing ranks compares the three in that order.
-_ANSWER_SHIFT = 2**28
-_UNTIMED_BIT = 2**27
+# first: answers take the bits from 35 up, the no-time flag bit 34 and the minute (since the year 1,
+# below 2^34 for all dates) the rest. Comparing ranks compares the three in that order.
+_UNTIMED_BIT = 34
+_ANSWER_BIT = 35
 
 
 def call_rank(n_vals: Column, call_datetime: Column) -> Column:
     """Order of calls within a subject-day: fullest first, an untimed call above timed ones, then latest."""
-    day = F.datediff(call_datetime.cast("date"), F.lit("1970-01-01").cast("date"))
+    day = F.datediff(call_datetime.cast("date"), F.lit("0001-01-01").cast("date")).cast("long")
     minute = F.coalesce(day * 1440 + F.hour(call_datetime) * 60 + F.minute(call_datetime), F.lit(0))
     untimed = call_datetime.isNull().cast("long")
-    return n_vals.cast("long") * _ANSWER_SHIFT + untimed * _UNTIMED_BIT + minute.cast("long")
+    return F.shiftleft(n_vals.cast("long"), _ANSWER_BIT) + F.shiftleft(untimed, _UNTIMED_BIT) + minute.cast("long")
 
 
 def best_calls(prepared: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def best_calls(prepared: DataFrame) -> DataFrame:
         prepared,
         ["screen_id", "daynumber"],
         {"rank": call_rank(F.col("n_vals"), F.col("call_datetime"))},
-        drop_group=lambda best: F.floor(best["rank"] / _UNTIMED_BIT) % 2 == 1,
+        drop_group=lambda best: F.getbit(best["rank"], F.lit(_UNTIMED_BIT)) == 1,
     )
 
 
@@ -118,7 +118,8 @@ def anchored(filled: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAULT) ->
     df = df.withColumn("__anchor", anchor)
     w = Window.partitionBy("screen_id").orderBy(F.asc_nulls_last("daynumber"))
     down = F.last("__anchor", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    up = F.first("__anchor", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    back = Window.partitionBy("screen_id").orderBy(F.desc_nulls_first("daynumber"))
+    up = F.last("__anchor", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
     return df.withColumn("daynumbl2_verified", F.coalesce(down, up).cast("int")).drop("__anchor")
 
 

@@ -100,3 +100,17 @@ def screening_exclusions_wide(enrl: DataFrame, cfg: StudyConfig = DEFAULT) -> Da
     sites = list(cfg.site_names)
     wide = long.groupBy("project", "reason").pivot("site", sites).agg(F.first("n"))
     return wide.select("project", "reason", *[F.col(s).cast("bigint").alias(s) for s in sites])
+
+
+def screening_counts(enrl: DataFrame) -> DataFrame:
+    """All screenings by eligibility, and their exclusion reasons, per project and site.
+
+    Columns ``part`` (``eligibility`` or ``reason``), ``project``, ``site``, ``name``, ``n``. A
+    screening without a reason is eligible. Reasons are split on every comma; those without a
+    project or site are left out, while eligibility keeps them.
+    """
+    reasons = F.col("scrn_ineligible_reasons")
+    eligible = F.when(reasons.isNull(), "eligible").otherwise("ineligible")
+    whole = enrl.select(F.lit("eligibility").alias("part"), "project", "site", eligible.alias("name"))
+    pieces = enrl.select(F.lit("reason").alias("part"), "project", "site", F.explode(F.split(reasons, ",")).alias("name")).dropna()
+    return whole.unionByName(pieces).groupBy("part", "project", "site", "name").agg(F.count("*").alias("n"))

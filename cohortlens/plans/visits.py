@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -77,8 +77,11 @@ def summary_by_arm(summary: DataFrame) -> DataFrame:
     )
     cells = long.groupBy("week_bin", "name", "trt_grp").agg(
         F.count(F.lit(1)).alias("__rows"), F.first("value").alias("value"),
+        F.min("project").alias("__first"), F.max("project").alias("__last"),
     )
-    guard = F.when(
-        F.col("__rows") > 1, F.raise_error(F.lit("summary covers several projects"))
-    )
+    # Over all cells: a summary of several projects is wrong even where they share no cell.
+    everything = Window.partitionBy()
+    several = (F.min("__first").over(everything) != F.max("__last").over(everything)) | (F.col("__rows") > 1)
+    cells = cells.withColumn("__several", several)
+    guard = F.when(F.col("__several"), F.raise_error(F.lit("summary covers several projects")))
     return cells.select("week_bin", "name", "trt_grp", F.coalesce(guard.cast("double"), F.col("value")).alias("value"))

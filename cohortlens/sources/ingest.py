@@ -49,7 +49,7 @@ def ingest_records(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) -
     valid, rejected = validate_records(raw, cfg)
     rows_path = fresh_path(spark, "records")
     q_path = fresh_path(spark, "records_quarantine")
-    valid.repartition("redcap_event_name").write.partitionBy("redcap_event_name").parquet(rows_path)
+    valid.hint("rebalance", F.col("redcap_event_name")).write.partitionBy("redcap_event_name").parquet(rows_path)
     rejected.write.parquet(q_path)
     return Ingested(
         spark.read.parquet(rows_path), spark.read.parquet(q_path), rows_path, q_path,
@@ -85,7 +85,7 @@ def ingest_calls(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) ->
     bucket = subject_bucket(F.col("screen_id"), cfg.subject_buckets)
     (
         good.withColumn("subject_bucket", bucket)
-        .repartition("subject_bucket")
+        .hint("rebalance", F.col("subject_bucket"))
         .sortWithinPartitions("screen_id", "daynumber")
         .write.partitionBy("subject_bucket").parquet(rows_path)
     )
@@ -135,6 +135,8 @@ def upsert_records(spark: SparkSession, table_path: str, batch: DataFrame, order
     Returns the path of the new version. The previous version is left in place, so a failed run
     never damages the current table and a re-run starts from the same state.
     """
+    if not batch.where(F.col(order).isNull()).isEmpty():
+        raise ValueError("a batch needs an export order; read it with read_batch")
     current = spark.read.parquet(table_path)
     merged = merge_records(current, batch.select(*current.columns, order), order)
     out = fresh_path(spark, "records_versions")

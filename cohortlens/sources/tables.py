@@ -66,23 +66,6 @@ def export_order(df: DataFrame) -> Column:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when the export arrives in too few splits.
-
-    An export written as one file with one row group is read by a single task, and every narrow
-    step before the first shuffle (id normalization, parsing, partial aggregation) would run in
-    that task alone. When the scan yields fewer partitions than the default parallelism, the rows
-    are dealt round-robin over that many partitions; a scan of many files is left as it is.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the layout to the server.
-        return df
-    return df if splits >= target else df.repartition(target)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint directory and continue from the copy.
 
@@ -93,13 +76,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``, else unchanged.
-
-    For lookups that are small by nature (terminology, code lists) but arrive as data: the count
-    is checked before every executor is asked to hold a copy, and a larger table is left to the
-    planner's shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
