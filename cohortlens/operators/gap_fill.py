@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,40 +11,23 @@ def densify_days(
 ) -> DataFrame:
     """Add, for each subject, a row for every observed day up to its last day that it lacks.
 
-    The observed days D are the distinct ``day`` values over all subjects; days nobody was seen on
+    The observed days are the distinct ``day`` values over all subjects; days nobody was seen on
     are never added. Added rows carry the subject and day, ``flag`` true, and nulls elsewhere;
     original rows keep their values with ``flag`` false. Null days must be removed beforehand.
-    ``days`` (one column named like ``day``) supplies D when ``df`` holds only some of the
-    subjects, as when a stream refreshes part of the diary; it must contain every day of ``df``.
+    ``days`` (one column named like ``day``) supplies the observed days when ``df`` holds only some
+    of the subjects, as when a stream refreshes part of the diary.
 
-    Plan: each distinct day gets its rank in D. Within a subject ordered by day, the days missing
-    between a row and the previous one are exactly the ranks strictly between their two ranks,
-    so the gap rows are generated by exploding rank ranges (the output size, nothing more) and
-    mapped back to days with an equi-join. D holds one row per distinct day number, so the two
-    joins with it are broadcast while it is small and become shuffle joins if it is not; the
-    subject rows never meet a cross product.
+    The rows themselves are neither shuffled nor sorted: each subject's set of days is aggregated,
+    combined on the map side, and the missing days are exploded from it. Both sets hold distinct
+    day numbers, so however many rows a subject has on one day, it costs one element.
     """
     source = df if days is None else days
-    days = source.select(F.col(day).alias("__d")).distinct()
-    ranked = days.select("__d", F.row_number().over(Window.orderBy("__d")).alias("__r"))
-    by_day = ranked.select(F.col("__d").alias(day), F.col("__r"))
-    rows = df.join(by_day, on=day, how="inner")
-    w = Window.partitionBy(subject).orderBy(F.col(day), F.col("__r"))
-    rows = rows.withColumn("__prev", F.coalesce(F.lag("__r").over(w), F.lit(0)))
-
-    kept = rows.select(*df.columns, F.lit(False).alias(flag))
-    gaps = rows.where(F.col("__r") - F.col("__prev") > 1).select(
-        F.col(subject),
-        F.explode(F.sequence(F.col("__prev") + 1, F.col("__r") - 1)).alias("__r"),
-    )
-    added = gaps.join(ranked, on="__r", how="inner")
-    added = added.select(
-        *[
-            F.col(subject) if c == subject
-            else F.col("__d").cast(df.schema[day].dataType).alias(day) if c == day
-            else F.lit(None).cast(df.schema[c].dataType).alias(c)
-            for c in df.columns
-        ],
+    observed = source.agg(F.array_sort(F.collect_set(day))).scalar()
+    own = df.groupBy(subject).agg(F.collect_set(day).alias("__own"), F.max(day).alias("__last"))
+    missed = F.explode(F.array_except(observed, F.col("__own")))
+    gaps = own.select(subject, "__last", missed.alias(day)).where(F.col(day) <= F.col("__last"))
+    added = gaps.select(
+        *[F.col(c) if c in (subject, day) else F.lit(None).cast(df.schema[c].dataType).alias(c) for c in df.columns],
         F.lit(True).alias(flag),
     )
-    return kept.unionByName(added)
+    return df.withColumn(flag, F.lit(False)).unionByName(added)

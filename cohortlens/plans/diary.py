@@ -2,14 +2,13 @@
 
 Chain: normalize ids and parse call times, keep the best call of each subject-day, densify the
 days, anchor each subject to its randomization call, label study weeks, then roll up to weeks.
-After the best-call step there is at most one row per subject-day (plus exact ties), so the
-per-subject windows that follow hold a bounded number of rows even for a subject with very many
-calls, such as a staff test line.
+Missed days and randomization days are found on sets of day numbers per subject, so a subject with
+very many calls, such as a staff test line, costs no more than its distinct days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -96,7 +95,7 @@ def gap_filled(best: DataFrame, days: DataFrame | None = None) -> DataFrame:
     (a day nobody kept is never added). ``filled`` marks the added rows. ``days`` gives the kept
     days of all subjects when ``best`` covers only some of them.
 
-    The kept calls are read three times (for the day set, the day ranks and the rows), so they
+    The kept calls are read several times (for the day sets, the anchors and the rows), so they
     are checkpointed once: the calls are reduced a single time, and the lineage that a lost
     executor would replay stops here.
     """
@@ -108,19 +107,23 @@ def anchored(filled: DataFrame, enrl: DataFrame, cfg: StudyConfig = DEFAULT) ->
     """Enrolled subjects' diary rows with the day number of their randomization call.
 
     Callers missing from enrollment vanish; an enrolled subject without calls keeps one row with a
-    null day. A row is an anchor when its call date is the randomization date. Each row takes its
+    null day. A day is an anchor when its call date is the randomization date. Each row takes its
     own anchor day, else the nearest earlier one, else the nearest later one.
+
+    The anchor days of a subject are gathered first, usually a single one, and travel with its
+    enrollment row, so the diary rows are joined once and never sorted.
     """
     e = enrl.select(F.col("screen_id").alias("__eid"), "baseline2_date")
-    df = e.join(filled, e["__eid"] == filled["screen_id"], "left")
-    df = df.withColumn("screen_id", F.col("__eid")).drop("__eid")
-    anchor = F.when(parse_call_date(F.col("calldate"), cfg) == F.col("baseline2_date"), F.col("daynumber"))
-    df = df.withColumn("__anchor", anchor)
-    w = Window.partitionBy("screen_id").orderBy(F.asc_nulls_last("daynumber"))
-    down = F.last("__anchor", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    back = Window.partitionBy("screen_id").orderBy(F.desc_nulls_first("daynumber"))
-    up = F.last("__anchor", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn("daynumbl2_verified", F.coalesce(down, up).cast("int")).drop("__anchor")
+    called = filled.where(F.col("calldate").isNotNull()).select(
+        F.col("screen_id").alias("__cid"), parse_call_date(F.col("calldate"), cfg).alias("__date"), "daynumber"
+    )
+    on_visit = (F.col("__eid") == F.col("__cid")) & (F.col("baseline2_date") == F.col("__date"))
+    anchors = called.join(e, on_visit).groupBy("__cid").agg(F.collect_set("daynumber").alias("__anchors"))
+    e = e.join(anchors, F.col("__eid") == F.col("__cid"), "left").drop("__cid")
+    df = e.join(filled, F.col("__eid") == F.col("screen_id"), "left").withColumn("screen_id", F.col("__eid"))
+    earlier = F.filter("__anchors", lambda day: day <= F.col("daynumber"))
+    verified = F.coalesce(F.array_max(earlier), F.array_min("__anchors"))
+    return df.withColumn("daynumbl2_verified", verified.cast("int")).drop("__eid", "__anchors")
 
 
 def with_study_week(df: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
