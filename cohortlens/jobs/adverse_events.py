@@ -79,3 +79,8 @@ def incidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clean.write.parquet(path)
     analysis = ae.ae_analysis_set(spark.read.parquet(path), arms(spark, data_dir))
     return ae.ae_incidence(analysis).select("description", "ae_sev", "n")
+
+
+def coding_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested terminology codes for described events without a known code."""
+    return ae.ae_coding_suggestions(read_table(spark, data_dir, "adverse_events"), read_table(spark, data_dir, "terminology"))

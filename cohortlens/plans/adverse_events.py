@@ -108,3 +108,40 @@ def ae_incidence(analysis: DataFrame, var: str = "ae_sev") -> DataFrame:
     df = analysis.dropna(subset=keys).select(*keys, "screen_id").distinct()
     n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return complete_grid(n, ["description"], [var], "n", 0)
+
+
+def _words(text: Column) -> Column:
+    """Distinct lower-case runs of letters and digits of any script."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), 1), F.lower))
+
+
+def ae_coding_suggestions(events: DataFrame, terminology: DataFrame) -> DataFrame:
+    """A terminology code for every described event whose own code is missing or unknown.
+
+    A term scores the share of its distinct words that the description contains. The best score
+    wins, then the term with more words, then the smaller code; without a shared word the
+    suggestion is null and the score 0.
+
+    A description matters only through the words it shares with the terminology, a fixed lookup.
+    Events are reduced to those sets of words, each distinct set is matched once through an index
+    from word to term, and the suggestions are joined back.
+    """
+    terms = terminology.select("meddra_code", "ctcae_term", _words(F.col("ctcae_term")).alias("words"))
+    index = terms.select(
+        F.explode("words").alias("word"), "meddra_code", "ctcae_term", F.size("words").alias("n_words")
+    )
+    vocabulary = index.agg(F.array_sort(F.collect_set("word"))).scalar()
+    code, _ = resolved_code()
+    uncoded = events.where(F.col("ae_descrip").isNotNull()).withColumn("ae_meddra", code)
+    uncoded = uncoded.join(terms.select(F.col("meddra_code").alias("ae_meddra")), "ae_meddra", "left_anti")
+    uncoded = uncoded.withColumn("shared", F.array_intersect(vocabulary, _words(F.col("ae_descrip"))))
+
+    hits = uncoded.select("shared").distinct().select("shared", F.explode("shared").alias("word")).join(index, "word")
+    scores = hits.groupBy("shared", "meddra_code", "ctcae_term", "n_words").agg((F.count("*") / F.col("n_words")).alias("score"))
+    rank = F.struct("score", "n_words", -F.col("meddra_code"))
+    best = scores.groupBy("shared").agg(F.max_by(F.struct("meddra_code", "ctcae_term", "score"), rank).alias("best"))
+    return uncoded.join(best, "shared", "left").select(
+        "screen_id", "redcap_event_name", "redcap_repeat_instrument", "redcap_repeat_instance", "ae_descrip",
+        F.col("best.meddra_code").alias("suggested_code"), F.col("best.ctcae_term").alias("suggested_term"),
+        F.coalesce("best.score", F.lit(0.0)).alias("score"),
+    )
