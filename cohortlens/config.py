@@ -134,6 +134,16 @@ class StudyConfig:
         "opiate_pain_meds",
     )
 
+    # Field names of the sites' own prescreen exports and the columns they fill.
+    prescreen_fields: tuple[tuple[str, str], ...] = (
+        ("record_id", "redcap_id"), ("ps_date", "recruit_date"), ("ps_subject", "screen_subjectid"),
+        ("ps_inelig_all", "elig_project_none"), ("ps_age", "age"), ("ps_cigs_per_day", "num_cigs"),
+        ("ps_other_tobacco_days", "other_tobacco"), ("ps_dose_days", "length_dose"), ("ps_ecig_days", "ecig"),
+        ("ps_smokes_daily", "daily_smoke"), ("ps_five_a_day", "five_per_day"), ("ps_nic_replacement", "nic_rep"),
+        ("ps_quit_medicine", "quit_med"), ("ps_quit_plans", "quit_plans"), ("ps_rolls_own", "rolls_own"),
+        ("ps_pregnant", "pregnant"), ("ps_other_research", "other_research"), ("ps_opiate_pain", "opiate_pain_meds"),
+    )
+
     # Number of hash buckets used to lay out subject-keyed tables on disk.
     subject_buckets: int = 64
 
