@@ -22,36 +22,23 @@ def parse_record_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
 # Call dates are month/day/year with a four-digit or a two-digit (20yy) year; call times are a
 # 24-hour clock or a 12-hour clock with AM/PM.
 _CALL_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
-_CLOCK_24 = r"^([0-9]{1,2}):([0-9]{2})$"
-_CLOCK_12 = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp])[Mm]$"
-
-
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+_CLOCK = r"^([0-9]{1,2}):([0-9]{2})( [AaPp][Mm])?$"
 
 
 def _call_date_parts(text: Column) -> tuple[Column, Column, Column]:
     """(year, month, day) of a call date, all null unless the text has the call-date shape."""
-    ok = text.rlike(_CALL_DATE)
-    year_text = F.regexp_extract(text, _CALL_DATE, 3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")).otherwise(year_text.cast("int"))
-    return (
-        F.when(ok, year),
-        F.when(ok, _int(text, _CALL_DATE, 1)),
-        F.when(ok, _int(text, _CALL_DATE, 2)),
-    )
+    parts = F.split(F.regexp_extract(text, _CALL_DATE, 0), "/")
+    month, day, year = (F.get(parts, F.lit(i)) for i in range(3))
+    century = F.when(F.length(year) == 2, F.lit(2000)).otherwise(F.lit(0))
+    return year.try_cast("int") + century, month.try_cast("int"), day.try_cast("int")
 
 
 def _clock(text: Column) -> tuple[Column, Column]:
     """(hour 0-23, minute) of a call time; null unless the text has one of the clock shapes."""
-    h24 = F.when(text.rlike(_CLOCK_24), _int(text, _CLOCK_24, 1))
-    m24 = F.when(text.rlike(_CLOCK_24), _int(text, _CLOCK_24, 2))
-    is12 = text.rlike(_CLOCK_12)
-    h12 = _int(text, _CLOCK_12, 1)
-    pm = F.upper(F.regexp_extract(text, _CLOCK_12, 3)) == F.lit("P")
-    hour12 = F.when(is12 & h12.between(1, 12), F.pmod(h12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-    m12 = F.when(is12, _int(text, _CLOCK_12, 2))
-    return F.coalesce(h24, hour12), F.coalesce(m24, m12)
+    hour, minute = (F.regexp_extract(text, _CLOCK, i).try_cast("int") for i in (1, 2))
+    half = F.upper(F.regexp_extract(text, _CLOCK, 3))
+    afternoon = F.when(half == " PM", F.lit(12)).otherwise(F.lit(0))
+    return F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon), minute
 
 
 def parse_call_date(text: Column, cfg: StudyConfig = DEFAULT) -> Column:
