@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlens.config import DEFAULT
 from cohortlens.plans import recruitment as rc
 from cohortlens.sources import read_table
 from cohortlens.sources.tables import fresh_path
@@ -29,14 +25,8 @@ def prescreen_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recruitment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole recruitment job: clean each site's export, stack them and write the eligibility table."""
-    raw = read_table(spark, data_dir, "prescreens")
-    per_site = [
-        rc.prescreens(raw.where(F.col("site") == s).drop("site"), site=s)
-        for s in DEFAULT.site_names
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b), per_site)
-    table = rc.prescreen_eligibility(stacked)
+    """Whole recruitment job: clean the prescreens of all sites and write the eligibility table."""
+    table = rc.prescreen_eligibility(rc.prescreens(read_table(spark, data_dir, "prescreens")))
     path = fresh_path(spark, "recruitment_report")
     table.write.parquet(path)
     return spark.read.parquet(path)
