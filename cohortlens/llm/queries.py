@@ -1,7 +1,8 @@
 """The operators of this package applied to whole document tables: jobs of (spark, data_dir).
 
 ``data_dir`` is a folder of ``<table>.parquet`` exports: ``documents`` (doc_id, text, lang, source,
-n_chars), ``labels`` (doc_id, quality, toxic) and ``pages`` (page_id, url, html).
+n_chars), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    language_id, lattice_lm, ngram_join, packing, quality_fm, quality_rules, source_mixing, tokens, url_cascade, warc,
+    language_id, lattice_lm, manifest, ngram_join, packing, quality_fm, quality_rules, source_mixing, token_counts, tokens, url_cascade,
+    vector_codes, warc,
 )
 from cohortlens.sources.tables import fresh_path, materialize
 
@@ -97,3 +99,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document, and whether it would show a change of letter case.
+
+    Of a third of the ids (by checksum), the text is put in lower case before its proof is checked.
+    """
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    checked = F.when(id_fold("doc_id", 3) == 0, lower).otherwise(F.col("text"))
+    record = lambda text: manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+    proved = manifest.merkle_manifest(docs.select("doc_id", "lang", record("text").alias("leaf"), record(checked).alias("found")), "leaf", "lang", "doc_id")
+    proved = proved.withColumn("folded_root", manifest.folded_root("found", "siblings"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", manifest.digest(manifest.proof_text("siblings")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 16 bytes, with its squared error and that of all vectors of its label."""
+    rows = _read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(rows)
+    coded = vector_codes.with_key_sum(materialize(vector_codes.encode_vectors(rows, books)), "label", "error", "label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, most: int = 512) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a limit."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    n_tokens = token_counts.token_count("text", tokens.tokenizer_path("byte_bpe_50k.json"))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > most)
