@@ -33,7 +33,7 @@ def code_label(code: Column, field: str, labels: Column) -> Column:
 
     The code is written as an integer before the lookup; unknown codes and nulls give null.
     """
-    key = F.concat(F.lit(field + "|"), code.cast("bigint").cast("string"))
+    key = F.concat(F.lit(field + "|"), code.try_cast("bigint").cast("string"))
     return F.try_element_at(labels, key)
 
 

@@ -1,4 +1,4 @@
-"""Complete a long result over the present row keys and column keys; reshape for display."""
+"""Complete a long result over the present row keys and column keys."""
 
 from __future__ import annotations
 
@@ -28,10 +28,3 @@ def complete_grid(df: DataFrame, row_keys: list[str], col_keys: list[str], value
         *[F.col("__ck")[c].alias(c) for c in col_keys],
         val.cast(df.schema[value].dataType).alias(value),
     )
-
-
-def to_wide(df: DataFrame, row_keys: list[str], col_key: str, value: str, values=None) -> DataFrame:
-    """Pivot a long result for display: one column per ``col_key`` value, the last step only."""
-    g = df.groupBy(*row_keys)
-    p = g.pivot(col_key, values) if values is not None else g.pivot(col_key)
-    return p.agg(F.first(value))

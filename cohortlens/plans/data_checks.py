@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import normalize_subject_id
+from cohortlens.plans.records import codebook_fields
 
 
 def _code_text(df: DataFrame, name: str) -> Column:
@@ -23,11 +24,9 @@ def _code_text(df: DataFrame, name: str) -> Column:
 def coded_cells(df: DataFrame, codebook: DataFrame, keys=()) -> DataFrame:
     """The non-null cells of every codebook field that ``df`` has: ``keys``, ``field`` and ``code``.
 
-    The field names are read from the codebook, of which at most one per column of ``df`` matters,
-    so only coded columns are scanned and a field added to the codebook is covered at once.
+    Only coded columns are scanned, and a field added to the codebook is covered at once.
     """
-    listed = codebook.where(F.col("field").isin(df.columns)).select("field").distinct().collect()
-    names = sorted(r.field for r in listed)
+    names = codebook_fields(df, codebook)
     cells = F.array(*[F.struct(F.lit(n).alias("field"), _code_text(df, n).alias("code")) for n in names])
     if not names:
         cells = cells.cast("array<struct<field:string,code:string>>")

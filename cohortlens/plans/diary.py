@@ -58,15 +58,16 @@ def prepared_calls(scanned: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 
 # The call rank packs (answers, no time, minute of the call) into one long, most significant
-# first: answers take the bits from 35 up, the no-time flag bit 34 and the minute (since the year 1,
-# below 2^34 for all dates) the rest. Comparing ranks compares the three in that order.
+# first: answers take the bits from 35 up, the no-time flag bit 34 and the minute (since the start of
+# year 0, below 2^34 for all dates) the rest. Comparing ranks compares the three in that order.
 _UNTIMED_BIT = 34
 _ANSWER_BIT = 35
+_DAYS_OF_YEAR_0 = 366
 
 
 def call_rank(n_vals: Column, call_datetime: Column) -> Column:
     """Order of calls within a subject-day: fullest first, an untimed call above timed ones, then latest."""
-    day = F.datediff(call_datetime.cast("date"), F.lit("0001-01-01").cast("date")).cast("long")
+    day = F.datediff(call_datetime.cast("date"), F.lit("0001-01-01").cast("date")).cast("long") + _DAYS_OF_YEAR_0
     minute = F.coalesce(day * 1440 + F.hour(call_datetime) * 60 + F.minute(call_datetime), F.lit(0))
     untimed = call_datetime.isNull().cast("long")
     return F.shiftleft(n_vals.cast("long"), _ANSWER_BIT) + F.shiftleft(untimed, _UNTIMED_BIT) + minute.cast("long")

@@ -26,8 +26,8 @@ def outcome_observations(daily: DataFrame, arms: DataFrame, cfg: StudyConfig = D
     return subjects.dropna().join(groups, "screen_id")
 
 
-def outcome_model(observations: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Least-squares fit of ``y`` on ``x`` and the product group, per project.
+def outcome_model(observations: DataFrame, cfg: StudyConfig = DEFAULT, by: tuple[str, ...] = ("project",)) -> DataFrame:
+    """Least-squares fit of ``y`` on ``x`` and the product group, per project (or the columns ``by``).
 
     The first configured group is the reference. With one covariate and group indicators the fit
     has a closed form: the slope is the pooled within-group one, and each group's level is its mean
@@ -37,12 +37,12 @@ def outcome_model(observations: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     freedom is left.
     """
     names = list(dict.fromkeys(group for _, group in cfg.arm_groups))
-    stats = observations.groupBy("project", "grp").agg(
+    stats = observations.groupBy(*by, "grp").agg(
         F.count("*").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
     )
     one = F.struct("n", "mx", "my")
-    fit = stats.groupBy("project").agg(
+    fit = stats.groupBy(*by).agg(
         *[F.sum(c).alias(c) for c in ("n", "sxx", "sxy", "syy")],
         *[F.max(F.when(F.col("grp") == g, one)).alias(f"g{i}") for i, g in enumerate(names)],
     )
@@ -66,4 +66,4 @@ def outcome_model(observations: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     for i, name in enumerate(names[1:], 1):
         apart = F.pow(F.col(f"g{i}.mx") - F.col("g0.mx"), F.lit(2)) / F.nullif("sxx", F.lit(0.0))
         terms.append(term(name, level(i) - level(0), 1 / F.col(f"g{i}.n") + 1 / F.col("g0.n") + apart))
-    return fit.select("project", F.inline(F.array(*terms)), "n")
+    return fit.select(*by, F.inline(F.array(*terms)), "n")

@@ -81,9 +81,18 @@ def codebook_labels(codebook: DataFrame) -> Column:
     ).scalar()
 
 
+def codebook_fields(df: DataFrame, codebook: DataFrame) -> list[str]:
+    """The columns of ``df`` that the codebook lists; at most one name per column is read from it."""
+    listed = codebook.where(F.col("field").isin(df.columns)).select("field").distinct().collect()
+    return sorted(r.field for r in listed)
+
+
 def decode_labels(df: DataFrame, codebook: DataFrame, cfg: StudyConfig = DEFAULT, fields=None) -> DataFrame:
-    """Replace every coded column present in ``df`` by its codebook label (unknown or null → null)."""
-    fields = [f for f in (fields or cfg.coded_fields) if f in df.columns]
+    """Replace coded columns of ``df`` by their codebook labels (unknown or null → null).
+
+    ``fields`` limits them; by default every column that the codebook lists is decoded.
+    """
+    fields = codebook_fields(df, codebook) if fields is None else [f for f in fields if f in df.columns]
     if not fields:
         return df
     labels = codebook_labels(codebook)

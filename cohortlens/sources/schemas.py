@@ -72,6 +72,19 @@ ACCRUAL_GOALS = T.StructType(_fields(
     "project string, goal double, min_date date, end_date date"
 ))
 
+FORM_STATUS = T.StructType(_fields(
+    "screen_id string, redcap_event_name string, redcap_repeat_instance int, form_name string, form_status int"
+))
+
+ADVERSE_EVENT_DATES = T.StructType(_fields(
+    "screen_id string, redcap_event_name string, redcap_repeat_instrument string, "
+    "redcap_repeat_instance int, ae_onset_date string, ae_end_date string"
+))
+
+_contact = "first_name string, last_name string, birth_date string, phone string, zip string"
+PRESCREEN_CONTACTS = T.StructType(_fields(f"redcap_id string, site string, {_contact}"))
+SCREENING_CONTACTS = T.StructType(_fields(f"screen_id string, {_contact}"))
+
 SCHEMAS = {
     "visit_records": VISIT_RECORDS,
     "diary_calls": DIARY_CALLS,
@@ -81,4 +94,9 @@ SCHEMAS = {
     "terminology": TERMINOLOGY,
     "codebook": CODEBOOK,
     "accrual_goals": ACCRUAL_GOALS,
+    "visit_records_later": VISIT_RECORDS,
+    "form_status": FORM_STATUS,
+    "adverse_event_dates": ADVERSE_EVENT_DATES,
+    "prescreen_contacts": PRESCREEN_CONTACTS,
+    "screening_contacts": SCREENING_CONTACTS,
 }

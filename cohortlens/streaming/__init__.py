@@ -1,5 +1,6 @@
 """Streaming jobs: tables kept current while exports keep arriving."""
 
-from cohortlens.streaming.diary import DiaryStreamTables, diary_stream, read_current
+from cohortlens.streaming.diary import DiaryTables, read_current, update_diary
+from cohortlens.streaming.lapses import update_alerts
 
-__all__ = ["DiaryStreamTables", "diary_stream", "read_current"]
+__all__ = ["DiaryTables", "read_current", "update_alerts", "update_diary"]

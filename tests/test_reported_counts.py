@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions import parse_call_datetime
 from cohortlens.operators.fill import fill_within
 from cohortlens.plans import demographics as dm
 from cohortlens.plans.diary import best_calls
 from cohortlens.plans.enrollment import screening_counts
+from cohortlens.plans.records import decode_labels
 from cohortlens.plans.visits import summary_by_arm
 
 
@@ -18,6 +20,18 @@ def test_best_call_of_any_year(spark):
     assert sorted((r["daynumber"], r["n_vals"], r["t"][11:16]) for r in got) == [(d, 3, "23:59") for d in range(5)]
 
 
+def test_calls_of_year_zero_keep_their_day(spark):
+    calls = spark.createDataFrame([("X-A1", d, "01/01/0000", t) for d, t in ((1, "0:00"), (1, "8:30"), (2, "0:00"))], "screen_id string, daynumber int, date string, time string")
+    calls = calls.select("screen_id", "daynumber", F.lit(3).alias("n_vals"), "time", parse_call_datetime(F.col("date"), F.col("time")).alias("call_datetime"))
+    assert sorted((r.daynumber, r.time) for r in best_calls(calls).drop("call_datetime").collect()) == [(1, "8:30"), (2, "0:00")]
+
+
+def test_fields_added_to_the_codebook_are_decoded(spark):
+    book = spark.createDataFrame([("mood", "1", "Good"), ("mood", "2", "Bad"), ("gone", "1", "x")], "field string, code string, label string")
+    rows = spark.createDataFrame([(1, 1.0, 1), (2, 7.0, 2), (3, None, None)], "id int, mood double, other int")
+    assert sorted(tuple(r) for r in decode_labels(rows, book).collect()) == [(1, "Good", 1), (2, None, 2), (3, None, None)]
+
+
 def test_demographics_count_each_screening_once(spark):
     columns = "screen_id string, screen_sex string, latino string, race string, screen_age double, site string, trt_grp string, pi_prop string"
     dem = spark.createDataFrame([

@@ -1,25 +1,22 @@
-"""A micro-batch that runs again after a restart gives the same diary."""
+"""A micro-batch that runs again after a failure gives the same diary, and late calls replace earlier ones."""
 
 import os
 import uuid
 
 from cohortlens.config import DEFAULT
+from cohortlens.jobs import diary as dj
 from cohortlens.sources import read_table
-from cohortlens.streaming.diary import DiaryStreamTables, _DiaryRefresh, read_current
+from cohortlens.streaming.diary import DiaryTables, _renew, read_current, update_diary
 
 
 def test_a_repeated_batch_counts_once(spark, small_dir):
     root = os.path.join(spark.conf.get("cohortlens.output.dir"), f"stream-{uuid.uuid4().hex}")
     path = lambda name: os.path.join(small_dir, f"{name}.parquet")
-    tables = DiaryStreamTables(root, path("visit_records"), path("assignments"))
-    refresh = _DiaryRefresh(tables, DEFAULT, 2)
-    calls = read_table(spark, small_dir, "diary_calls").where("daynumber < 12")
-    refresh(calls, 0)
-    once = {kind: read_current(spark, tables, kind).toPandas() for kind in ("daily", "weekly")}
-    refresh(calls, 0)
-    for kind, before in once.items():
-        after = read_current(spark, tables, kind).toPandas()
-        order = list(before.columns[:4])
-        assert len(before) and before.sort_values(order).reset_index(drop=True)[order].equals(after.sort_values(order).reset_index(drop=True)[order])
-        if kind == "weekly":
-            assert before["cigs_n"].sum() == after["cigs_n"].sum()
+    tables, landing = DiaryTables(root, path("visit_records"), path("assignments")), os.path.join(root, "landing")
+    read_table(spark, small_dir, "diary_calls").write.parquet(landing)
+    update_diary(spark, landing, tables)
+    batch = spark.read.parquet(tables.table("kept")).where("daynumber = 12")
+    _renew(tables, DEFAULT)(batch, 0)
+    for name, want in (("daily", dj.daily(spark, small_dir)), ("weekly", dj.weekly(spark, small_dir))):
+        got = read_current(spark, tables, name).select(*want.columns)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
