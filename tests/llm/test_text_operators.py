@@ -108,16 +108,50 @@ def test_lattice_sums_over_all_spellings():
     assert np.allclose(lattice_lm.expected_pieces(block, np.ones(4), table), want)
 
 
-def test_likelihood_counts(docs_of, vocabulary):
+def test_long_words_are_summed_exactly():
+    """Cut at places that no piece reaches over, and otherwise piece by piece, across windows."""
+    pieces = [bytes([b]) for b in b" abcxyz"] + [b"ab", b"abab", b"xyz", b"c" * 30]
+    weight = np.linspace(1, 2, len(pieces))
+    table = lattice_lm.PieceTable(pieces, np.log(weight / weight.sum()))
+    rng = random.Random(9)
+    words = [" " + "ab" * 700, " " + "xyza" * 300, " " + "c" * 500, " ab", " " + "".join(rng.choices("abcxyz", k=2000))]
+
+    def total(word):
+        ways = [0.0]
+        for end in range(1, len(word) + 1):
+            ways.append(np.logaddexp.reduce([ways[end - len(p)] + s for p, s in zip(pieces, table.scores) if word[:end].encode().endswith(p)]))
+        return ways[-1]
+
+    block = next(iter(text_blocks(pa.array(words))))
+    for window in (1 << 18, 64):
+        old, lattice_lm.WINDOW_BYTES = lattice_lm.WINDOW_BYTES, window
+        assert np.allclose(lattice_lm.word_scores(block, table), [total(w) for w in words])
+        lattice_lm.WINDOW_BYTES = old
+    # Expected pieces cover each word exactly: their lengths add up to the word's.
+    expected = lattice_lm.expected_pieces(block, np.ones(len(words)), table)
+    assert math.isclose(expected @ [len(p) for p in pieces], sum(map(len, words)))
+
+
+def test_likelihood_of_whole_texts(docs_of, vocabulary):
     train, others = [(1, "The cat the"), (2, None), (2, None)], [(3, "the dog"), (None, ""), (1, "The cat the")]
-    got = lattice_lm.score_texts(docs_of(train + others), docs_of(train), vocabulary).collect()
+    got = lattice_lm.score_texts(docs_of(train + others).withColumnRenamed("source", "score"), docs_of(train), vocabulary)
+    assert got.columns == ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     counts = Counter(["the", "cat", "the", None, None, None])
     size = sum(counts.values()) + len(counts) + 1
-    for r, (_, text) in zip(sorted(got, key=lambda r: r["n_tokens"]), sorted(train + others, key=lambda r: len((r[1] or "").split()))):
+    words = docs_of(train).sparkSession.createDataFrame([(b" the", 2), (b" cat", 1)], "word binary, n long")
+    pieces = lattice_lm.read_pieces(vocabulary)
+    table, end = lattice_lm.fit_scores(words, pieces, 3)
+    score = dict(zip(pieces, table.scores))
+    assert math.isclose(sum(map(math.exp, score.values())) + math.exp(end), 1)
+
+    def total(word):  # over all spellings, each listed
+        return 1.0 if not word else sum(math.exp(score[word[:n]]) * total(word[n:]) for n in range(1, len(word) + 1) if word[:n] in score)
+
+    for r, (_, text) in zip(sorted(got.collect(), key=lambda r: r["n_tokens"]), sorted(train + others, key=lambda r: len((r[1] or "").split()))):
         tokens = [*(text or "").lower().split(), None]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(counts[t] > 0 for t in tokens), 6)
         assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / size) for t in tokens))
-        assert -100 < r["score"] < 0
+        assert math.isclose(r["score"], sum(math.log10(total(f" {t}".encode())) for t in tokens[:-1]) + end / math.log(10), rel_tol=1e-9)
 
 
 def test_machine_scores_equal_all_pairs():
