@@ -10,6 +10,10 @@ the least text of its group. A bucket beyond ``PART_TEXTS`` or ``PART_BYTES`` is
 each pair of parts to a task of its own, so a group that holds a large share of all texts is
 compared by many tasks and no pair is skipped.
 
+Counting links takes all pairs of a group. Who only needs the classes (:func:`text_classes`) is spared
+most of them: the parts of a large bucket are compared each by itself and with the bucket's least text.
+That connects nearly all texts of a group, and only those left over are compared with the other parts.
+
 Defined results: null texts count as empty. Equal texts are always linked, empty ones too; other
 texts without a word have no link. Ids may be null or repeat; every row is a document of its own.
 """
@@ -71,20 +75,37 @@ def _least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _similar_pairs(table: pa.Table, threshold: float, window: int) -> tuple[pa.Table, list[bytes], np.ndarray, np.ndarray]:
+    """A task's distinct texts in the order of their keys, and the pairs among them that are similar."""
+    table = table.combine_chunks().sort_by("key")
+    keys = table["key"].to_pylist()
+    once = [i for i, k in enumerate(keys) if not i or k != keys[i - 1]]  # repeated input rows
+    table, keys = table.take(once), [keys[i] for i in once]
+    sets = []
+    for block in text_blocks(table["text"]):
+        hashes, bounds = block.windows(window)
+        sets += [np.unique(hashes[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
+    shared, sizes = shared_windows(sets), np.array([len(s) for s in sets])
+    return table, keys, *np.nonzero(np.triu(shared >= (threshold - 1e-9) * (sizes[:, None] + sizes[None, :] - shared), 1))
+
+
+def _groups(members: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Per task (``bucket``, ``low``, ``high``) and text: the least text of its group there."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        _, keys, a, b = _similar_pairs(table, threshold, window)
+        least = _least_linked(len(keys), a, b)
+        used = np.flatnonzero(least != np.arange(len(keys)))
+        return pa.table({"key": pa.array([keys[i] for i in used], pa.binary()), "least": pa.array([keys[least[i]] for i in used], pa.binary())})
+
+    return members.groupBy("bucket", "low", "high").applyInArrow(compare, "key binary, least binary")
+
+
 def _verified_links(members: DataFrame, threshold: float, window: int) -> DataFrame:
     """Per task and text: the copies it is linked to, and the least text of its group there."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("key")
-        keys = table["key"].to_pylist()
-        once = [i for i, k in enumerate(keys) if not i or k != keys[i - 1]]  # repeated input rows
-        table, keys = table.take(once), [keys[i] for i in once]
-        sets = []
-        for block in text_blocks(table["text"]):
-            hashes, bounds = block.windows(window)
-            sets += [np.unique(hashes[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
-        shared, sizes = shared_windows(sets), np.array([len(s) for s in sets])
-        a, b = np.nonzero(np.triu(shared >= (threshold - 1e-9) * (sizes[:, None] + sizes[None, :] - shared), 1))
+        table, keys, a, b = _similar_pairs(table, threshold, window)
         low, high, part = (table[c].to_numpy() for c in ("low", "high", "part"))
         met = (part[a] == low[a]) & (part[b] == high[b]) | (part[a] == high[a]) & (part[b] == low[b])
         a, b = a[met], b[met]
@@ -107,14 +128,12 @@ def _verified_links(members: DataFrame, threshold: float, window: int) -> DataFr
     return members.groupBy("bucket", "low", "high").applyInArrow(compare, "key binary, least binary, links long")
 
 
-def linked_texts(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, window: int = WINDOW, recall: float = 0.999
-) -> DataFrame:
-    """One row per distinct text: ``key``, ``class_key``, ``class_id``, ``n_links``, ``first_id``.
+def _candidates(
+    docs: DataFrame, id_col: str, text_col: str, threshold: float, window: int, recall: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All texts with their keys; distinct ones; and the buckets of those that share a band with another.
 
-    ``class_key`` is shared by texts that are connected by links, ``class_id`` is the least id among
-    their documents, and ``n_links`` counts the other documents that each document with this text is
-    linked to, copies included. Runs Spark jobs.
+    ``part`` of ``parts`` deals the texts of a large bucket out at random.
     """
     bands, rows = minhash.choose_bands(threshold, recall)
     hashes = minhash.permutations(bands * rows)
@@ -141,15 +160,34 @@ def linked_texts(
     # Texts that agree in many bands fill many buckets alike; the first such bucket is enough.
     buckets = buckets.groupBy("n", "bytes", "least", "members").agg(F.min_by("bucket", "band").alias("bucket"))
     parts = F.greatest(F.ceil(F.col("n") / PART_TEXTS), F.ceil(F.col("bytes") / PART_BYTES))
-    members = in_bands.drop("size").join(buckets.select("bucket", parts.alias("parts")), "bucket")
+    members = in_bands.join(buckets.select("bucket", parts.alias("parts")), "bucket")
     members = members.withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts")))
+    return rows_, nodes, members
+
+
+def _with_texts(members: DataFrame, rows_: DataFrame) -> DataFrame:
+    """``members`` (with ``key`` and ``first_id``) with their text, read from one document that has it."""
+    texts = rows_.withColumnRenamed("key", "text_key")
+    met = members.join(texts, (F.col("key") == F.col("text_key")) & F.col("first_id").eqNullSafe(F.col("id")))
+    return met.drop("text_key", "id", "first_id")
+
+
+def linked_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, window: int = WINDOW, recall: float = 0.999
+) -> DataFrame:
+    """One row per distinct text: ``key``, ``class_key``, ``class_id``, ``n_links``, ``first_id``.
+
+    ``class_key`` is shared by texts that are connected by links, ``class_id`` is the least id among
+    their documents, and ``n_links`` counts the other documents that each document with this text is
+    linked to, copies included. Runs Spark jobs.
+    """
+    rows_, nodes, members = _candidates(docs, id_col, text_col, threshold, window, recall)
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     members = members.select(
         "key", "bucket", "band", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
     )
     members = members.join(nodes.select("key", "first_id", "copies", "bands"), "key")
-    with_text = members.join(rows_.withColumnRenamed("key", "text_key"), (F.col("key") == F.col("text_key")) & F.col("first_id").eqNullSafe(F.col("id")))
-    links = materialize(_verified_links(with_text.drop("text_key", "id", "first_id"), threshold, window))
+    links = materialize(_verified_links(_with_texts(members, rows_), threshold, window))
 
     classes = connected_components(links.where("key != least"), "key", "least").withColumnsRenamed({"node": "key", "label": "class_key"})
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
@@ -162,6 +200,44 @@ def linked_texts(
     return out.join(ids, "class_key")
 
 
+def text_classes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, window: int = WINDOW, recall: float = 0.999
+) -> DataFrame:
+    """One row per distinct text: ``key``, ``first_id``, ``class_key`` and ``class_id``, as in :func:`linked_texts`.
+
+    Pairs that are connected already are not compared, so a large group of copies is shuffled about
+    once. Runs Spark jobs.
+    """
+    rows_, nodes, members = _candidates(docs, id_col, text_col, threshold, window, recall)
+    members = members.join(nodes.select("key", "first_id"), "key")
+    compared = lambda df: _groups(_with_texts(df.select("key", "first_id", "bucket", "low", "high"), rows_), threshold, window)
+    parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+
+    hubs = members.where("parts > 1").groupBy("bucket").agg(F.min_by(F.struct("key", "first_id"), "key").alias("hub"), F.max("parts").alias("parts"))
+    hubs = hubs.select("hub.*", "bucket", F.explode(parts).alias("part"))
+    alone = members.select("key", "first_id", "bucket", "part").unionByName(hubs)
+    links = materialize(compared(alone.withColumn("low", F.col("part")).withColumn("high", F.col("part"))))
+    classes = connected_components(links, "key", "least")
+
+    # Large buckets: texts outside the most frequent class are compared with all of the bucket.
+    large = members.where("parts > 1").join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    sizes = large.groupBy("bucket", "label").agg(F.struct(F.count("*").alias("n"), F.sum("size").alias("bytes"), "label").alias("own"))
+    most = sizes.groupBy("bucket").agg(F.max("own").alias("most"), F.sum("own.n").alias("n"), F.sum("own.bytes").alias("bytes"))
+    groups = F.greatest(F.ceil((F.col("n") - F.col("most.n")) / PART_TEXTS), F.ceil((F.col("bytes") - F.col("most.bytes")) / PART_BYTES))
+    most = most.where("n > most.n").select("bucket", F.col("most.label").alias("most"), F.greatest(groups, F.lit(1)).alias("groups"))
+    large = materialize(large.join(most, "bucket"))
+    if large.limit(1).count():
+        left = large.where("label != most").withColumn("high", F.pmod(F.xxhash64("key", F.lit(2)), F.col("groups")))
+        left = left.withColumn("low", F.explode(parts))
+        whole = large.withColumn("low", F.col("part")).withColumn("high", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+        names = ["key", "first_id", "bucket", "low", "high"]
+        more = compared(left.select(*names).unionByName(whole.select(*names)))
+        classes = connected_components(links.unionByName(materialize(more)), "key", "least")
+    found = nodes.select("key", "first_id").join(classes.withColumnsRenamed({"node": "key", "label": "class_key"}), "key", "left")
+    found = materialize(found.withColumn("class_key", F.coalesce("class_key", "key")))
+    return found.join(found.groupBy("class_key").agg(F.min("first_id").alias("class_id")), "class_key")
+
+
 def ngram_jaccard_join(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, window: int = WINDOW, recall: float = 0.999
 ) -> DataFrame:
@@ -172,7 +248,7 @@ def ngram_jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class: the one with the least id (of equal ids, one text)."""
-    texts = linked_texts(docs, id_col, text_col, threshold)
+    texts = text_classes(docs, id_col, text_col, threshold)
     kept = texts.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("class_key").agg(
         F.min("key").alias("_key"), F.min("first_id").alias("_id")
     )

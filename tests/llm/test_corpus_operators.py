@@ -51,6 +51,9 @@ def test_join_equals_brute_force(docs_of, monkeypatch, part):
     docs = docs_of(list(enumerate(texts)))
     got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in ngram_join.ngram_jaccard_join(docs).collect()}
     assert got == {i: (label[i], links[i]) for i in range(n)}
+    # Without counting links, pairs that are connected already are skipped; the classes stay the same.
+    classes = docs.select("doc_id", ngram_join.text_key("text").alias("key")).join(ngram_join.text_classes(docs), "key")
+    assert {r["doc_id"]: r["class_id"] for r in classes.collect()} == {d: c for d, (c, _) in got.items()}
 
 
 def test_one_document_of_each_class_stays(docs_of):
