@@ -2,8 +2,9 @@
 
 ``register(spark)`` adds the format ``warc``. A read plans one partition for each group of files up
 to ``target_bytes``. Filters on the record type and on header columns are pushed into the reader: it
-parses a record's headers first, and the payload of a record that no query row needs is skipped
-without being decoded. A read with option ``payload`` set to ``false`` skips all payloads.
+parses a record's headers first, and the payload of a record that no query row needs is passed over: it
+is unpacked in small pieces, but never held or turned into a row. A read with option ``payload`` set to
+``false`` passes over all payloads.
 
 A write puts the records of each partition into a file of its own, one compressed member for each
 record. Files become visible under their final names only after all tasks have succeeded, so tasks
@@ -12,6 +13,10 @@ that are repeated after a lost executor leave no second copy.
 Paths may be local or shared folders, or any store that Arrow's file systems open (``s3://``,
 ``gs://``, ``hdfs://``).
 
+Archives of other writers may hold any record types. Only blocks of the content type ``application/http``
+have HTTP headers before their payload; those of others, such as DNS answers, are payload as a whole.
+Payloads are returned as stored, compressed ones too. A file that ends inside a record is an error.
+
 Defined results: null header values are left out and read back as null; a null payload is written
 as an empty one. Line breaks and other control characters in header values are percent-encoded. An
 empty table makes no file, and an empty folder is an empty table.
@@ -36,8 +41,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-#: Column -> WARC header. ``payload_bytes`` is the length of the payload that the record stands for:
-#: a revisit names it in the HTTP headers that it repeats, without repeating the payload.
+#: Column -> WARC header. ``payload_bytes`` is the length of the stored payload. A revisit stores none and
+#: names its length in the HTTP headers that it repeats (null if it does not).
 HEADERS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
@@ -56,6 +61,11 @@ def sha1_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _base32(digest: str) -> str:
+    """A SHA-1 in base32, given so or in hexadecimal."""
+    return base64.b32encode(bytes.fromhex(digest)).decode() if re.fullmatch("[0-9a-fA-F]{40}", digest) else digest
+
+
 def _open_store(path: str):
     """The Arrow file system of a path, and the path in it."""
     from pyarrow import fs
@@ -76,7 +86,7 @@ def encode_record(row: Row) -> bytes:
     for column, header in HEADERS.items():
         if row[column] is not None:
             value = re.sub(r"[\x00-\x1f\x7f]", lambda c: f"%{ord(c[0]):02X}", row[column])
-            value = f"sha1:{value}" if column == "payload_digest" else f"<{value}>" if column in _URI_HEADERS else value
+            value = f"sha1:{_base32(value)}" if column == "payload_digest" else f"<{value}>" if column in _URI_HEADERS else value
             lines.append(f"{header}: {value}")
     if revisit:
         lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
@@ -116,31 +126,35 @@ def read_records(stream: io.BufferedReader, wanted: list[tuple[str, frozenset]],
         if not line.startswith(b"WARC/"):
             continue  # the blank lines after a record
         found: dict[str, str] = {}
-        length = 0
+        length, http = 0, False
         while (line := stream.readline().rstrip(b"\r\n")):
             name, _, value = line.decode(errors="replace").partition(":")
             name, value = name.strip().lower(), value.strip()
             if name == "content-length":
                 length = int(value)
+            elif name == "content-type":
+                http = value.lower().startswith("application/http")
             elif name in columns:
                 column = columns[name]
                 found[column] = value.strip("<>") if column in _URI_HEADERS else value.removeprefix("sha1:") if column == "payload_digest" else value
         if all(found.get(column) in values for column, values in wanted):
-            size, skipped = None, 0
-            if found.get("record_type") in ("response", "revisit"):
-                while (line := stream.readline()):  # HTTP headers
-                    skipped += len(line)
-                    if line.lower().startswith(b"content-length:"):
-                        size = int(line.split(b":")[1])
-                    if not line.strip():
-                        break
-            payload = None
-            if payloads and found.get("record_type") != "revisit":
-                payload = stream.read(length - skipped)
-                skipped = length
-            yield (*(found.get(c) for c in HEADERS), length - skipped if size is None and payload is None else len(payload) if size is None else size, payload)
-            length -= skipped
-        while length > 0:  # skipped in pieces, never held or decoded
+            size, payload = None, None
+            while http and length > 0:  # the headers end with an empty line, or with the block
+                line = stream.readline(length)
+                length -= len(line)
+                name, _, value = line.partition(b":")
+                if name.strip().lower() == b"content-length" and value.strip().isdigit():
+                    size = int(value)
+                if not line.strip():
+                    break
+            if found.get("record_type") != "revisit":
+                size = length
+                if payloads:
+                    payload, length = stream.read(length), 0
+                    if len(payload) < size:
+                        raise EOFError("an archive ends inside a record")
+            yield (*(found.get(c) for c in HEADERS), size, payload)
+        while length > 0:  # passed over in pieces
             step = len(stream.read(min(length, 1 << 20)))
             if not step:
                 raise EOFError("an archive ends inside a record")
@@ -260,7 +274,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Pages as archive records, with equal payloads stored once.
 
     Of the pages with equal payloads of at least ``least_bytes`` bytes, the one with the least id is
-    a response and the others are revisits that refer to it. Smaller payloads are always stored.
+    a response and the others are revisits that refer to it (repeated rows of that page are responses,
+    too). Smaller payloads are always stored. Digests are hexadecimal here and base32 in the archive.
     Only digests are grouped; a payload that many pages share is never gathered.
     """
     rows = pages.select(
@@ -271,10 +286,9 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = rows.join(firsts.where("_n > 1").drop("_n"), "_sha1", "left")
     again = (F.col("_id") != F.col("_first")) & (F.col("payload_bytes") >= least_bytes)
     again = F.coalesce(again, F.lit(False))
-    base32 = F.udf(lambda digest: base64.b32encode(bytes.fromhex(digest)).decode(), useArrow=True)
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return rows.select(
         F.when(again, "revisit").otherwise("response").alias("record_type"), record_uri("page", "_id").alias("record_id"), "target_uri",
-        F.lit(written).alias("date"), base32("_sha1").alias("payload_digest"), F.when(again, record_uri("page", "_first")).alias("refers_to"),
+        F.lit(written).alias("date"), F.col("_sha1").alias("payload_digest"), F.when(again, record_uri("page", "_first")).alias("refers_to"),
         "payload_bytes", F.when(~again, F.col("payload")).alias("payload"),
     )

@@ -1,5 +1,6 @@
 """Operators over whole corpora, against brute force and exact round trips on made-up rows."""
 
+import gzip
 import os
 import random
 import re
@@ -177,3 +178,32 @@ def test_archives_return_what_was_written(spark):
     reader = warc.WarcReader({"path": folder})
     assert not list(reader.pushFilters([EqualTo(("record_type",), "revisit")])) and reader.wanted
     assert [r["record_id"] for r in revisits.collect()] == ["urn:page:2"]
+
+
+def foreign_record(kind, block, content_type, **headers):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", *(f"WARC-{k.replace('_', '-')}: {v}" for k, v in headers.items()), f"Content-Type: {content_type}", f"Content-Length: {len(block)}", "", ""]
+    return gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records as crawlers write them: crawl information, DNS answers, odd and missing HTTP headers."""
+    packed = gzip.compress(b"<p>small</p>")
+    records = [
+        foreign_record("warcinfo", b"software: made up\r\n\r\nformat: WARC\r\n", "application/warc-fields"),
+        foreign_record("response", b"20220101\nexample.org. 60 IN A 192.0.2.1\n", "text/dns", Target_URI="dns:example.org"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Length: 3\r\n\r\n" + packed, "application/http; msgtype=response", Target_URI="a"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nContent-Length: many", "application/http", Target_URI="b"),
+        foreign_record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", "application/http", Target_URI="c"),
+        foreign_record("request", b"GET / HTTP/1.1\r\n\r\n", "application/http; msgtype=request", Target_URI="d"),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(records))
+    warc.register(spark)
+    for payload in ("true", "false"):
+        found = spark.read.format("warc").option("payload", payload).load(str(tmp_path)).collect()
+        assert [(r.record_type, r.target_uri) for r in found] == [("warcinfo", None), ("response", "dns:example.org"), *zip(("response", "response", "revisit", "request"), "abcd")]
+        assert [r.payload_bytes for r in found[1:]] == [len(b"20220101\nexample.org. 60 IN A 192.0.2.1\n"), len(packed), 0, None, 0]
+        assert [r.payload for r in found[2:4]] == ([packed, b""] if payload == "true" else [None, None])
+    whole = b"".join(records[:3])
+    (tmp_path / "other.warc.gz").write_bytes(whole[:-30])
+    with pytest.raises(Exception, match="ends inside a record"):
+        spark.read.format("warc").load(str(tmp_path)).collect()
