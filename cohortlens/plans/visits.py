@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,25 +17,26 @@ def with_arm(vm: DataFrame, arms: DataFrame) -> DataFrame:
     return attach_arms(vm.where(F.col("pi_prop") == "proper"), arms.select("screen_id", "trt_grp"))
 
 
+def _measure_summaries(vm: DataFrame, arms: DataFrame, variables: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
+    df = with_arm(vm, arms).where(F.col("trt_grp").isNotNull() & F.col("week_bin").isNotNull())
+    long = summary_stats(df, ["project", "week_bin", "trt_grp"], list(variables), approx_accuracy)
+    out = complete_grid(long, ["project", "week_bin", "name"], ["trt_grp"], "value", 0.0)
+    return out.select("project", "week_bin", "name", "trt_grp", "value")
+
+
 def measure_summary(vm: DataFrame, arms: DataFrame, variable: str = "co", approx_accuracy: int | None = None) -> DataFrame:
     """Mean, median and IQR of ``variable`` per project, bin and arm over main-study visits.
 
     Rows without an arm or bin are left out. Every present (project, bin) gets a value for every
     present arm: the statistic, null when the cell has visits but no value, 0 when it has none.
     """
-    df = with_arm(vm, arms).where(F.col("trt_grp").isNotNull() & F.col("week_bin").isNotNull())
-    long = summary_stats(df, ["project", "week_bin", "trt_grp"], [variable], approx_accuracy)
-    out = complete_grid(long, ["project", "week_bin", "name"], ["trt_grp"], "value", 0.0)
-    return out.select("project", "week_bin", "name", "trt_grp", "value")
+    return _measure_summaries(vm, arms, [variable], approx_accuracy)
 
 
 def safety_measure_report(vm: DataFrame, arms: DataFrame, variables=("co", "bdi_total", "oasis_total")) -> DataFrame:
-    """The measure summary of several variables stacked, with a ``variable`` column."""
-    out = None
-    for v in variables:
-        s = measure_summary(vm, arms, v).select(F.lit(v).alias("variable"), "*")
-        out = s if out is None else out.unionByName(s)
-    return out
+    """The measure summary of several variables with a ``variable`` column, from one pass over the visits."""
+    variable = F.regexp_replace("name", "_(mean|median|IQR)$", "")
+    return _measure_summaries(vm, arms, variables).select(variable.alias("variable"), "*")
 
 
 def measure_subject_counts(vm: DataFrame, arms: DataFrame) -> DataFrame:
