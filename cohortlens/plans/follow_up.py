@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import normalize_subject_id, parse_call_date, parse_record_date
+from cohortlens.sources.tables import materialize
 
 FUNNEL_STAGES = ("prescreened", "eligible", "screened", "passed", "randomized", "completed")
 
@@ -57,7 +58,7 @@ def retention(records: DataFrame, enrl: DataFrame, arms: DataFrame, calls: DataF
         "screen_id", "project", "baseline2_date"
     ).distinct()
     letters = arms.select("screen_id", "trt_grp").distinct()
-    subjects = subjects.join(letters, "screen_id", "left")
+    subjects = materialize(subjects.join(letters, "screen_id", "left"))  # read three times below
 
     dates = calls.select(
         normalize_subject_id(F.col("subjectid"), cfg).alias("screen_id"), parse_call_date(F.col("calldate"), cfg).alias("date")

@@ -30,7 +30,8 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     b = b.config("spark.driver.memory", "8g")
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="cohortlens-ckpt-"))
+    on_one_machine = master == "local" or master.startswith("local[")
+    ensure_checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="cohortlens-ckpt-") if on_one_machine else None)
     return spark
 
 
