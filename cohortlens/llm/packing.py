@@ -31,8 +31,8 @@ from cohortlens.llm.tokens import StretchTokenizer, valid_utf8
 #: Costs in padding tokens: of cuts at a sentence end and inside a sentence, and of a window that is
 #: shorter than a full one although it needs no padding.
 SENTENCE_CUT, INNER_CUT, SHORT_WINDOW = 1.0, 24.0, 1.0
-#: Sentences longer than the first number of tokens may be cut every so many tokens.
-LONG_SENTENCE, INNER_STEP = 256, 64
+#: Sentences longer than the first part of a window may be cut after every second part of one.
+LONG_SENTENCE, INNER_STEP = 1 / 8, 1 / 32
 
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
@@ -76,11 +76,12 @@ def choose_cuts(positions: np.ndarray, costs: np.ndarray, size: int) -> np.ndarr
     return positions[chosen[::-1]]
 
 
-def _possible_cuts(ends: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _possible_cuts(ends: np.ndarray, sentences: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and costs of all cuts, given where documents and sentences end in the stream."""
     natural = np.unique(np.concatenate([[0], ends, sentences]))
-    long = np.flatnonzero(np.diff(natural) > LONG_SENTENCE)
-    inner = [np.arange(natural[i] + INNER_STEP, natural[i + 1], INNER_STEP) for i in long]
+    step = max(int(size * INNER_STEP), 1)
+    long = np.flatnonzero(np.diff(natural) > max(int(size * LONG_SENTENCE), 1))
+    inner = [np.arange(natural[i] + step, natural[i + 1], step) for i in long]
     positions = np.unique(np.concatenate([natural, *inner]))
     costs = np.full(len(positions), INNER_CUT)
     costs[np.searchsorted(positions, sentences)] = SENTENCE_CUT
@@ -125,7 +126,7 @@ def pack_documents(
 
         def write(last: bool) -> pa.RecordBatch:
             nonlocal next_id, ids, names, starts, before, totals, sentences
-            cuts = choose_cuts(*_possible_cuts(np.append(starts[1:], len(ids)), sentences), size)
+            cuts = choose_cuts(*_possible_cuts(np.append(starts[1:], len(ids)), sentences, size), size)
             cuts = _split_last(cuts, size) if last else cuts[:-1]
             bounds = np.unique(np.concatenate([starts[starts < cuts[-1]], cuts]))
             lo, length = bounds[:-1], np.diff(bounds)
