@@ -80,11 +80,12 @@ def document_quality(spark: SparkSession, data_dir: str, accept: float = 0.3) ->
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used, by address rules and a list of unwanted hosts."""
-    pages = _read(spark, data_dir, "pages").select("page_id", "url")
+    """Whether each page may be used: by address rules, unwanted hosts and addresses known for junk."""
+    pages = _read(spark, data_dir, "pages")
     unwanted = url_cascade.hosts_named(pages, ("adult", "ads", "bets", "casino", "pills", "spam"))
     judged = url_cascade.judge_urls(
-        pages, block=("net/", "example.com/de/"), allow=("example.net/en/", "org/fr/"), blocked_hosts=unwanted
+        pages.select("page_id", "url"), block=("net/", "example.com/de/"), allow=("example.net/en/", "org/fr/"),
+        blocked_hosts=unwanted, blocked_addresses=url_cascade.junk_addresses(pages),
     )
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

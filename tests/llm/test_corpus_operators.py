@@ -128,7 +128,7 @@ def test_packed_pieces_hold_every_id(docs_of):
         pytest.skip("TOKENIZER_DIR names no tokenizer files")
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    texts = [None, "", "One. Two!\nThree  four  five", "no end " * 700, "日本語。テキスト x", " lead\t\ttail \n"] * 3
+    texts = [None, "", "One. Two!\nThree  four  five", "no end " * 700, "word " * 200, "日本語。テキスト x", " lead\t\ttail \n"] * 3
     pieces = packing.pack_documents(docs_of(list(enumerate(texts))).coalesce(1), tokenizer_path("byte_bpe_50k.tiktoken"), size=64).toPandas()
     for i, text in enumerate(texts):
         own = pieces[pieces.doc_id == i].sort_values("start")
@@ -148,6 +148,15 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert keys.where(url_cascade.FilterCascade(listed.limit(0), keys).holds(F.col("key"))).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [2_000_000, 400])
+def test_long_lists_are_marked_exactly(spark, monkeypatch, at_once):
+    monkeypatch.setattr(url_cascade, "MAX_KEYS", at_once)  # 400: tested in three parts
+    rows = spark.range(-1, 4000).select("id", F.when(F.col("id") >= 0, F.md5(F.col("id").cast("string"))).alias("key"))
+    listed = rows.where("id % 4 = 1 or id < 0").select("key").unionAll(spark.createDataFrame([("absent",), ("absent",)], "key string"))
+    marked = url_cascade.mark_listed(rows.unionAll(rows), F.col("key"), listed, "hit").where("hit")
+    assert sorted(r["id"] for r in marked.collect()) == sorted([*range(1, 4000, 4)] * 2)
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.Example.net/en/x?q", "https://b.net/en/", "http://net", "x", None, "http://notexample.net/en/1", "http://bad.org#/en/", "http://ok.org/fr/?a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -160,6 +169,20 @@ def test_longest_rule_decides(spark):
     }
 
 
+def test_addresses_known_for_junk_are_blocked(spark):
+    clean, junk = "<p>Plain words &amp; more<script>$$$$ = '</p>'</script>.", "<p>buy### now$$$ cheap***"  # made-up pages
+    rows = [
+        (1, "http://a.org/x?n=1", junk), (2, "HTTPS://A.org/x#top", clean), (3, "http://a.org/y", clean), (4, "http://a.org/z", None),
+        (5, None, junk), (6, "http://ok.org/fr/1", junk), (None, "http://" + "a." * 5000 + "org/", ""), (3, "http://a.org/y", clean),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("path", F.lit(1))
+    args = [], ["org/fr/"], spark.createDataFrame([], "key string"), url_cascade.junk_addresses(pages)
+    got = url_cascade.judge_urls(pages, *args)
+    assert got.columns == ["page_id", "url", "html", "path", "host", "rule", "verdict"]
+    assert sorted(r["page_id"] for r in got.where("verdict = 'block'").collect()) == [1, 2]
+    assert got.count() == len(rows) and url_cascade.judge_urls(pages.limit(0), *args).count() == 0
+
+
 def test_archives_return_what_was_written(spark):
     rows = [(1, "http://a/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/", None), (4, "u", "WARC/1.1\r\n\r\n" * 50), (5, "v", "x" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
