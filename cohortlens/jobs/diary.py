@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT
 from cohortlens.jobs.common import arms, calls, enrolled
 from cohortlens.plans import diary as dp
-from cohortlens.sources.ingest import ingest_calls, subject_bucket
+from cohortlens.sources.ingest import clean_calls, ingest_calls, subject_bucket
 from cohortlens.sources.tables import fresh_path, table_path
 
 
@@ -31,8 +31,8 @@ def ingested_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct calls the ingestion sets aside (no subject id or no diary day), with the reason."""
-    out = ingest_calls(spark, table_path(data_dir, "diary_calls"), DEFAULT)
-    return out.quarantine.select("screen_id", "daynumber", "calldate", "calltime", "callerid", "reason")
+    _, rejected = clean_calls(calls(spark, data_dir), DEFAULT)
+    return rejected.select("screen_id", "daynumber", "calldate", "calltime", "callerid", "reason")
 
 
 def best_calls(spark: SparkSession, data_dir: str) -> DataFrame:

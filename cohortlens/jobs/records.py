@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT
 from cohortlens.jobs.common import arms, codebook, records
 from cohortlens.plans import records as rp
-from cohortlens.sources.ingest import ingest_records
+from cohortlens.sources.ingest import ingest_records, validate_records
 from cohortlens.sources.tables import table_path
 
 
@@ -25,8 +25,8 @@ def ingested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct record rows the ingestion sets aside (no subject id, or an unknown event), with the reason."""
-    out = ingest_records(spark, table_path(data_dir, "visit_records"), DEFAULT)
-    return out.quarantine.select("screen_id", "redcap_event_name", "redcap_repeat_instance", "reason")
+    _, rejected = validate_records(records(spark, data_dir), DEFAULT)
+    return rejected.select("screen_id", "redcap_event_name", "redcap_repeat_instance", "reason")
 
 
 def subject_project_site(spark: SparkSession, data_dir: str) -> DataFrame:
