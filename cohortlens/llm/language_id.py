@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.text_blocks import TextBlock, mix, text_blocks
+from cohortlens.llm.text_blocks import BLOCK_BYTES, TextBlock, mix, text_blocks
 
 UNDETERMINED = "und"
 #: N-grams of one to three characters share this many hash buckets.
@@ -54,14 +54,36 @@ def _characters(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return lead, np.searchsorted(at, block.offsets)
 
 
-def ngram_counts(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text of a block, the n-gram buckets that occur in it and how often."""
-    chars, bounds = _characters(block)
+def _grams(chars: np.ndarray) -> list[np.ndarray]:
+    """Buckets of the n-grams that start at each character, one array for each length."""
     shift = np.uint64(64 - BUCKETS.bit_length() + 1)
     grams, h = [], np.zeros(len(chars), dtype=np.uint64)
     for n in range(MAX_N):
         h = h[: len(chars) - n] * np.uint64(0x100000001B3) + chars[n:] + np.uint64(n + 1)
         grams.append((mix(h) >> shift).astype(np.int32))
+    return grams
+
+
+def _part_counts(data: np.ndarray, lo: int) -> np.ndarray:
+    """How often each bucket occurs among the n-grams that start in a part of a long text."""
+    part = data[lo : lo + BLOCK_BYTES + 4 * MAX_N]  # with the characters that its last n-grams end in
+    begins = np.flatnonzero((part & 0xC0) != 0x80)
+    if not len(begins):
+        return np.zeros(BUCKETS, dtype=np.int64)
+    own, part = np.count_nonzero(begins < BLOCK_BYTES), part[begins[0] :]
+    chars, _ = _characters(TextBlock(part, np.array([0, len(part)])))
+    return np.bincount(np.concatenate([g[:own] for g in _grams(chars)]), minlength=BUCKETS)
+
+
+def ngram_counts(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text of a block, the n-gram buckets that occur in it and how often."""
+    if len(block) == 1 and len(block.data) > BLOCK_BYTES:
+        found = sum(_part_counts(block.data, lo) for lo in range(0, len(block.data), BLOCK_BYTES))
+        used = np.flatnonzero(found)
+        yield used, found[used]
+        return
+    chars, bounds = _characters(block)
+    grams = _grams(chars)
     for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
         found = np.bincount(np.concatenate([g[lo : max(hi - n, lo)] for n, g in enumerate(grams)]), minlength=BUCKETS)
         used = np.flatnonzero(found)

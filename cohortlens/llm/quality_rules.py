@@ -77,15 +77,13 @@ def measure(block: TextBlock) -> dict[str, np.ndarray]:
     steps[first_word[again]] += 1
     steps[first_word[again] + WINDOW] -= 1
     covered = np.cumsum(steps)[:-1] > 0
-    in_word = np.concatenate([[0], np.cumsum(block.is_char_start)])
-    chars = in_word[block.word_ends] - in_word[block.word_starts]
     ends = block.word_ends
     shouts = _IS_SHOUT[block.data[ends - 1]] & _IS_SHOUT[block.data[np.maximum(ends - 2, 0)]] & (ends - block.word_starts > 1)
     n_lines, n_dup_lines = _duplicate_lines(block)
     per_word = lambda values: np.bincount(block.word_text, weights=values, minlength=len(block)).astype(np.int64)
     return {
         "n_words": n_words,
-        "word_chars": per_word(chars),
+        "word_chars": block.count(block.is_char_start & ~block.is_space),
         "n_symbols": block.count(_IS_SYMBOL[block.data]),
         "n_lines": n_lines,
         "n_dup_lines": n_dup_lines,

@@ -94,6 +94,11 @@ class TextBlock:
         ends[last] = inside[1:-1][last]
         return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
+    @property
+    def is_space(self) -> np.ndarray:
+        """Whether each byte is ASCII white space, which lies between words."""
+        return _SPACE[self.data]
+
     @property
     def word_starts(self) -> np.ndarray:
         return self._word_spans[0]
@@ -126,8 +131,29 @@ class TextBlock:
         return (self.prefix_hash[ends] - self.prefix_hash[starts]) * inverses[starts] * np.uint64(0xD6E8FEB86659FD93)
 
     def span_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the byte spans; equal spans have equal hashes wherever they lie."""
-        return mix(self.quick_span_hash(starts, ends))
+        """Hashes of the byte spans; equal spans have equal hashes wherever they lie.
+
+        ``starts`` ascend. A long text is hashed a part at a time, so that the prefix sums stay small.
+        """
+        if len(self.data) <= 2 * BLOCK_BYTES:
+            return mix(self.quick_span_hash(starts, ends))
+        out = np.empty(len(starts), dtype=np.uint64)
+        short = ends - starts <= BLOCK_BYTES
+        bounds = np.searchsorted(starts, range(0, len(self.data) + BLOCK_BYTES, BLOCK_BYTES))
+        for i, j in zip(bounds[:-1], bounds[1:], strict=True):
+            at = i + np.flatnonzero(short[i:j])
+            if len(at):
+                out[at] = self._near_hash(starts[at], ends[at])
+        for i in np.flatnonzero(~short):  # the hash is a polynomial, so those of its parts add up
+            cuts = np.append(np.arange(starts[i], ends[i], BLOCK_BYTES), ends[i])
+            parts = [int(self._near_hash(cuts[k : k + 1], cuts[k + 1 : k + 2])[0]) for k in range(len(cuts) - 1)]
+            out[i] = sum(h * pow(int(_BASE), k * BLOCK_BYTES, 1 << 64) for k, h in enumerate(parts)) % (1 << 64)
+        return mix(out)
+
+    def _near_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``quick_span_hash`` of spans that lie near each other, with prefix sums for their part alone."""
+        lo, hi = starts[0], ends.max()
+        return TextBlock(self.data[lo:hi], np.array([0, hi - lo])).quick_span_hash(starts - lo, ends - lo)
 
     @cached_property
     def word_hash(self) -> np.ndarray:
@@ -166,6 +192,8 @@ class TextBlock:
 
     def count(self, flags: np.ndarray) -> np.ndarray:
         """Per text, how many of its bytes are flagged."""
+        if len(self) == 1:  # as long texts are; the sums would take eight bytes for each of theirs
+            return np.array([np.count_nonzero(flags)])
         return segment_sums(flags, self.offsets)
 
 

@@ -70,6 +70,10 @@ def test_fingerprints_and_matches(docs_of):
     docs = docs_of(list(enumerate(texts)))
     prints = {r["doc_id"]: r["f"] for r in docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()}
     assert prints[62] == prints[63] and prints[60] == prints[61] and prints[0] != prints[62]
+    both = docs.sparkSession.createDataFrame([(prints[i], prints[i - 1], i) for i in range(1, 65)], "a binary, b binary, i int")
+    for r in both.select("i", fingerprints.likeness("a", "b").alias("near")).collect():
+        x, y = windows(texts[r["i"]]), windows(texts[r["i"] - 1])
+        assert abs(r["near"] - (len(x & y) / len(x | y) if x | y else 1)) < 0.2  # over four standard errors
     wanted = docs.where("doc_id % 20 = 0")
     got = {(r["wanted_id"], r["corpus_id"]) for r in fingerprints.match_fingerprints(wanted, docs).collect()}
     first = [next(j for j in range(len(texts)) if (texts[j] or "") == (t or "")) for t in texts]
@@ -95,6 +99,23 @@ def test_mix_reaches_its_targets(docs_of):
     assert source_mixing.mix_documents(docs_of([]), (1,)).count() == 0
 
 
+def test_targets_equal_plain_resharing(spark):
+    rng = random.Random(12)
+    for n in (1, 2, 7, 12):
+        sizes = {f"s{i:02d}": int(10 ** rng.uniform(0, 5)) for i in range(n)} | {None: 40, "zero": 0}
+        names = sorted(filter(None, sizes)) + [None]
+        weights = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+        target, open_ones, left = {}, set(names), float(sum(sizes.values()))
+        while open_ones:  # sources above their limit stop at it, and the others share again
+            share = left / sum(weights[s] for s in open_ones)
+            above = {s for s in open_ones if share * weights[s] > 3 * sizes[s]}
+            target |= {s: 3.0 * sizes[s] if s in above else share * weights[s] for s in above or open_ones}
+            left -= sum(3 * sizes[s] for s in above)
+            open_ones = open_ones - above if above else set()
+        got = source_mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (5, 2, 1))
+        assert {r["source"]: r["target"] for r in got.collect()} == pytest.approx(target)
+
+
 def test_cuts_cost_as_little_as_any():
     rng = random.Random(11)
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.llm import language_id, lattice_lm, quality_fm, quality_rules
+from cohortlens.llm import text_blocks as text_blocks_module
 from cohortlens.llm.text_blocks import text_blocks
 from cohortlens.llm.tokens import tokenizer_path
 
@@ -34,6 +35,37 @@ def test_windows_equal_the_sets_of_word_tuples():
     assert len(set(names.values())) == len(names)
 
 
+def test_long_texts_in_parts_give_the_same(monkeypatch):
+    """Texts of many parts against the same texts in one; parts end inside words, lines and characters."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["a", "é", "語", "😀", " ", "\n", "word ", "#"], k=n)) for n in (3, 40, 900, 3000)] + ["語" * 500, "x" * 999 + "\n" + "x" * 999]
+
+    def results():
+        blocks = [next(iter(text_blocks(pa.array([t])))) for t in texts]
+        return [
+            (b.word_hash.tolist(), b.windows()[0].tolist(), {k: v.tolist() for k, v in quality_rules.measure(b).items()}, [(u.tolist(), n.tolist()) for u, n in language_id.ngram_counts(b)])
+            for b in blocks
+        ]
+
+    whole = results()
+    for module in (text_blocks_module, language_id):
+        monkeypatch.setattr(module, "BLOCK_BYTES", 50)
+    assert results() == whole
+
+
+def test_ngram_counts_equal_plain_ones():
+    """Every n-gram of the folded text has its own bucket, but for collisions."""
+    texts = ["Ab 12\tab", "", "é", "ÉCOLE école"]
+    block = next(iter(text_blocks(pa.array(texts))))
+    buckets = {}
+    for text, (used, counts) in zip(texts, language_id.ngram_counts(block), strict=True):
+        folded = re.sub("[0-9]", "0", re.sub("[\x09-\x0D]", " ", text.lower()))
+        plain = Counter(folded[i : i + n] for n in (1, 2, 3) for i in range(len(folded) - n + 1))
+        assert sorted(counts.tolist()) == sorted(plain.values())
+        buckets[text] = dict(zip(used.tolist(), counts.tolist(), strict=True))
+    assert buckets["é"].keys() < buckets["ÉCOLE école"].keys()
+
+
 def plain_measures(text):
     words, lines = re.findall(WORD, text), [x for x in text.split("\n") if re.search(WORD, x)]
     at = {}
