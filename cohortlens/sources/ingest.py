@@ -107,8 +107,9 @@ def merge_records(current: DataFrame, batch: DataFrame, order: str = ORDER, iden
     Merging the same batch again gives the same table.
 
     The last batch row per identity is chosen with ``max_by``, which is combined on the map
-    side, so a heavily repeated identity does not gather in one task; the replaced identities
-    are removed with a null-safe anti join, which the planner runs as a hash join.
+    side, so a heavily repeated identity does not gather in one task. The replaced identities are
+    removed with a null-safe anti join that shuffles both sides: they grow with the batch, and a small
+    compressed file can hold far more of them than fit into the memory of one process.
     """
     cols = current.columns
     b = batch.where(F.col("screen_id").isNotNull())
@@ -120,7 +121,7 @@ def merge_records(current: DataFrame, batch: DataFrame, order: str = ORDER, iden
     for i, k in enumerate(identity):
         c = current[k].eqNullSafe(ids[f"__id_{i}"])
         cond = c if cond is None else cond & c
-    kept = current.join(ids, cond, "left_anti")
+    kept = current.join(ids.hint("merge"), cond, "left_anti")
     return kept.unionByName(latest.select("__row.*"))
 
 

@@ -75,3 +75,11 @@ def test_diary_text_export_round_trip(spark, tmp_path):
     assert (first.subjectid, first.daynumber, first.cigs, first.studycigs) == ("xa01", 1, 1, "1")
     assert (second.calltime, second.callerid, second.cigs) == (None, None, None)
     assert (second.studycigs, second.nonstudycigs, second.smokeless) == ("NA", " 3", None)
+
+
+def test_merge_shuffles_the_replaced_identities(spark):
+    current = spark.createDataFrame([("X-A1", "week_1_arm_1", 1, "old")], SCHEMA)
+    batch = spark.createDataFrame([("X-A1", "week_1_arm_1", 1, "new", 1)], SCHEMA + ", __order int")
+    merged = merge_records(current, batch)
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert [r.note for r in merged.collect()] == ["new"]
