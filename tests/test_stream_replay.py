@@ -20,3 +20,24 @@ def test_a_repeated_batch_counts_once(spark, small_dir):
     for name, want in (("daily", dj.daily(spark, small_dir)), ("weekly", dj.weekly(spark, small_dir))):
         got = read_current(spark, tables, name).select(*want.columns)
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_state_of_several_days_keeps_the_best_calls_of_each():
+    import pandas as pd
+
+    from cohortlens.sources.schemas import DIARY_CALLS
+    from cohortlens.streaming.diary import _keep_unbeaten
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def run(*calls):
+        frame = pd.DataFrame([{**dict.fromkeys(DIARY_CALLS.names), "callerid": c, "daynumber": d, "rank": r} for c, d, r in calls])
+        return [c for out in _keep_unbeaten(("X-A01", 0), iter([frame[:2], frame[2:]]), state) for c in out["callerid"]]
+
+    state = State()
+    assert run(("a", 1, 5), ("b", 2, 9), ("c", 1, 7), ("d", 2, 9)) == ["b", "c", "d"]
+    assert run(("e", 1, 7), ("f", 2, 8), ("g", 3, 1)) == ["e", "g"]
