@@ -32,21 +32,26 @@ def normalized_contacts(contacts: DataFrame, id_col: str) -> DataFrame:
     ).where("id is not null")
 
 
-def _shared_details() -> Column:
+def _details(record: str = "") -> Column:
     """Details of which two records of a person almost always share one, and strangers hardly any."""
-    def key(kind: str, *parts: Column | str) -> Column:
-        return F.concat(F.lit(kind), *[F.concat(F.lit("|"), F.col(p).cast("string") if isinstance(p, str) else p.cast("string")) for p in parts])
-    keys = [
-        key("phone", "phone"), key("last", "birth_date", "last_name"), key("first", "birth_date", "first_name"), key("zip", "birth_date", "zip"),
-        key("name", "first_name", "last_name", F.year("birth_date")),
-    ]
-    return F.explode(F.array_compact(F.array(*keys)))
+    def key(kind: str, *parts: Column) -> Column:
+        return F.concat(F.lit(kind), *[F.concat(F.lit("|"), part.cast("string")) for part in parts])
+    first, last, born, phone, zip_code = (F.col(record + name) for name in FIELDS)
+    return F.array_compact(F.array(
+        key("phone", phone), key("last", born, last), key("first", born, first), key("zip", born, zip_code),
+        key("name", first, last, F.year(born)),
+    ))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) of normalized contacts that share a detail, as structs."""
-    keyed = lambda df, name: df.select(F.struct("*").alias(name), _shared_details().alias("key"))
-    return keyed(left, "a").join(keyed(right, "b"), "key").select("a", "b").distinct()
+    """Distinct pairs (``a``, ``b``) of normalized contacts that share a detail, as structs.
+
+    A pair that shares several details is taken at the first of them only. So the pairs, which outgrow the
+    contacts where names are common, need no shuffle of their own to become distinct.
+    """
+    keyed = lambda df, name: df.distinct().select(F.struct("*").alias(name), F.explode(_details()).alias("key"))
+    met = keyed(left, "a").join(keyed(right, "b"), "key")
+    return met.where(F.col("key") == F.array_intersect(_details("a."), _details("b."))[0]).select("a", "b")
 
 
 def agreement_levels() -> dict[str, Column]:
@@ -104,8 +109,10 @@ def link_prescreens(prescreen_contacts: DataFrame, screening_contacts: DataFrame
     pairs = candidate_pairs(normalized_contacts(prescreen_contacts, "redcap_id"), normalized_contacts(screening_contacts, "screen_id"))
     relatives = (F.levenshtein(F.col("a.first_name"), F.col("b.first_name")) > MOST_EDITS) & (F.col("a.birth_date") != F.col("b.birth_date"))
     pairs = pairs.where(~F.coalesce(relatives, F.lit(False)))
-    pairs = materialize(pairs.select(F.col("a.id").alias("redcap_id"), F.col("b.id").alias("screen_id"), F.array(*agreement_levels().values()).alias("pattern")))
-    counted = pairs.groupBy("pattern").agg(F.count("*").alias("n")).orderBy("pattern").collect()
+    pairs = pairs.select(F.col("a.id").alias("redcap_id"), F.col("b.id").alias("screen_id"), F.array(*agreement_levels().values()).alias("pattern"))
+    # Pairs of one pattern are equally probable, so a prescreen needs the first subject of each pattern only.
+    pairs = materialize(pairs.groupBy("redcap_id", "pattern").agg(F.min("screen_id").alias("screen_id"), F.count("*").alias("n")))
+    counted = pairs.groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()
     patterns = np.array([r["pattern"] for r in counted], dtype=int).reshape(-1, len(FIELDS))
     chances = match_probabilities(patterns, np.array([r["n"] for r in counted], dtype=float))
     known = pairs.sparkSession.createDataFrame([(p.tolist(), float(c)) for p, c in zip(patterns, chances)], "pattern array<int>, probability double")

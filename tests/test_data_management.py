@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens.plans.export_changes import export_changes
 from cohortlens.plans.forms import form_completion
-from cohortlens.plans.linkage import link_prescreens, link_quality
+from cohortlens.plans.linkage import candidate_pairs, link_prescreens, link_quality, normalized_contacts
 from cohortlens.plans.release import released_calls, released_records
 from cohortlens.sources.schemas import DIARY_CALLS, VISIT_RECORDS
 
@@ -43,6 +43,18 @@ def test_links_find_people_and_leave_relatives_apart(spark):
     assert tuple(link_quality(links, named, contacts).first()) == (3, 1, 1)
 
 
+def test_pairs_that_share_details_are_met_once(spark):
+    """Made-up people: one shares every detail and is listed twice, one shares a phone, one nothing."""
+    person = ("Maria", "Ashby", "1970-02-03", "8025550101", "05000")
+    schema = "id string, first_name string, last_name string, birth_date string, phone string, zip string"
+    left = normalized_contacts(spark.createDataFrame([("r1", *person), ("r1", *person)], schema), "id")
+    others = [("s1", *person), ("s2", "Jonas", "Brandt", None, person[3], None), ("s3", "Petra", "Ulmann", "1981-05-06", None, "05011")]
+    pairs = candidate_pairs(left, normalized_contacts(spark.createDataFrame(others, schema), "id"))
+    assert sorted(r.b.id for r in pairs.collect()) == ["s1", "s2"]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
+
+
 CELLS = "screen_id string, redcap_event_name string, redcap_repeat_instance int, n int, score double, note string"
 
 
