@@ -76,17 +76,33 @@ def clean_calls(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> tuple[DataFrame,
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+#: Tasks that a subject bucket may be dealt over, so that a subject with very many calls is no single task.
+BUCKET_SHARES = 16
+
+
+def dealt_by_subject(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Raw calls shuffled by subject bucket, equal rows together.
+
+    Both removing repeated rows and writing by bucket can then go on without another shuffle.
+    """
+    dealt = raw.withColumns({
+        "__bucket": subject_bucket(normalize_subject_id(F.col("subjectid"), cfg), cfg.subject_buckets),
+        "__share": F.pmod(F.xxhash64(*raw.columns), F.lit(BUCKET_SHARES)),
+    })
+    return dealt.repartition("__bucket", "__share")
+
+
 def ingest_calls(spark: SparkSession, path: str, cfg: StudyConfig = DEFAULT) -> Ingested:
     """Read diary calls with the declared schema, clean them and write them bucketed by subject."""
     raw = spark.read.schema(DIARY_CALLS).parquet(path)
-    good, bad = clean_calls(raw, cfg)
+    good, _ = clean_calls(dealt_by_subject(raw, cfg), cfg)
+    _, bad = clean_calls(raw, cfg)
     rows_path = fresh_path(spark, "diary_calls")
     q_path = fresh_path(spark, "diary_calls_quarantine")
     bucket = subject_bucket(F.col("screen_id"), cfg.subject_buckets)
     (
         good.withColumn("subject_bucket", bucket)
-        .hint("rebalance", F.col("subject_bucket"))
-        .sortWithinPartitions("screen_id", "daynumber")
+        .sortWithinPartitions("subject_bucket", "screen_id", "daynumber")
         .write.partitionBy("subject_bucket").parquet(rows_path)
     )
     bad.write.parquet(q_path)

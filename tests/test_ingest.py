@@ -83,3 +83,18 @@ def test_merge_shuffles_the_replaced_identities(spark):
     merged = merge_records(current, batch)
     assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
     assert [r.note for r in merged.collect()] == ["new"]
+
+
+def test_calls_are_shuffled_once_to_drop_repeats_and_write_by_subject(spark, tmp_path):
+    from cohortlens.sources.ingest import clean_calls, dealt_by_subject, ingest_calls
+    from cohortlens.sources.schemas import DIARY_CALLS
+
+    call = lambda sid, day, n: (sid, "3/1/2021", "9:00", f"c{n}", day, *["1" if f.dataType.typeName() == "string" else 1 for f in DIARY_CALLS.fields[5:]])
+    rows = [call("xa01", 1, n % 40) for n in range(80)] + [call("X-A01", 1, 0), call(None, 1, 0), call("xb02", None, 0), call("xb02", 2, 0)]
+    path = str(tmp_path / "calls")
+    spark.createDataFrame(rows, DIARY_CALLS).write.parquet(path)
+    good, _ = clean_calls(dealt_by_subject(spark.read.parquet(path)))
+    assert good._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    got = ingest_calls(spark, path)
+    assert sorted(r.screen_id for r in got.rows.collect()) == ["X-A01"] * 41 + ["X-B02"]
+    assert sorted(r.reason for r in got.quarantine.collect()) == ["null day", "null id"]
