@@ -96,3 +96,12 @@ def test_single_filled_value(spark):
     df = spark.createDataFrame([(1.0, None), (None, 2.0), (1.0, 2.0), (None, None)], "a double, b double")
     got = [r[0] for r in df.select(value_of_single_filled(["a", "b"])).collect()]
     assert got == [1.0, 2.0, None, None]
+
+
+def test_subject_ids_need_no_pattern_matching(spark):
+    from cohortlens.functions import normalize_subject_id
+
+    ids = spark.createDataFrame([("xa001",), ("x-b-901",), ("-X-C-12-",), ("zab1",), ("",), (None,)], "id string")
+    got = ids.select(normalize_subject_id(ids["id"]).alias("id"))
+    assert [r.id for r in got.collect()] == ["X-A001", "X-B901", "X-C12", "Z-A-B1", "", None]
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()
