@@ -41,3 +41,18 @@ def test_state_of_several_days_keeps_the_best_calls_of_each():
     state = State()
     assert run(("a", 1, 5), ("b", 2, 9), ("c", 1, 7), ("d", 2, 9)) == ["b", "c", "d"]
     assert run(("e", 1, 7), ("f", 2, 8), ("g", 3, 1)) == ["e", "g"]
+
+
+def test_beaten_calls_leave_no_empty_frames():
+    import pandas as pd
+
+    from cohortlens.streaming.diary import _keep_unbeaten
+
+    class State:
+        exists, get = True, ([1], [9])
+
+        def update(self, value):
+            self.get = value
+
+    calls = pd.DataFrame({"daynumber": [1, 1], "rank": [7, 8]})
+    assert list(_keep_unbeaten(("X-A01", 0), iter([calls[:1], calls[1:]]), State())) == []
