@@ -123,3 +123,31 @@ def test_threshold_counts_first_week_and_group_total(spark):
     # B3 has no zero-day subject, so the group is absent; the null arm is its own group.
     assert ("B3", "zero_days") not in got
     assert got[(None, "zero_days")] == 1 and got[(None, "six_plus_days")] is None
+
+
+def test_gap_fill_reads_its_copy_from_files(spark):
+    calls = _calls(spark, [("xa01", "3/1/2021", "9:00", "c", 1, {"cigs": 1})])
+    filled = dp.gap_filled(dp.best_calls(dp.prepared_calls(dp.diary_scan(calls))))
+    assert filled.count() == 1 and filled.inputFiles()
+
+
+def test_unread_measures_change_no_rows(spark):
+    # On day 2 the fuller call wins by answers that are not read.
+    calls = _calls(spark, [
+        ("xa01", "3/1/2021", "9:00", "c", 1, {"cigs": 1}),
+        ("xa01", "3/2/2021", "9:00", "c", 2, {"cigs": 2, "sad": 1, "sleep": 1}),
+        ("xa01", "3/2/2021", "10:00", "c", 2, {"cigs": 3}),
+        ("xa01", "3/4/2021", "9:00", "c", 4, {"cigs": 4}),
+    ])
+    enrl = spark.createDataFrame([("X-A01", dt.date(2021, 3, 1))], "screen_id string, baseline2_date date")
+    whole, part = dp.daily_diary(calls, enrl), dp.daily_diary(calls, enrl, measures=["cigs"])
+    assert set(whole.columns) - set(part.columns) == set(MEASURES) - {"cigs"}
+    rows = lambda df: sorted(df.select(*part.columns).collect(), key=lambda r: r.daynumber)
+    assert rows(part) == rows(whole) and [r.cigs for r in rows(part)] == [1, 2, 4]
+
+
+def test_each_row_takes_the_nearest_earlier_anchor(spark):
+    calls = _calls(spark, [("xa01", f"3/{date}/2021", "9:00", "c", day, {}) for day, date in [(1, 1), (3, 5), (4, 6), (6, 5), (8, 8)]])
+    enrl = spark.createDataFrame([("X-A01", dt.date(2021, 3, 5))], "screen_id string, baseline2_date date")
+    got = {r.daynumber: r.daynumbl2_verified for r in dp.daily_diary(calls, enrl).collect()}
+    assert got == {1: 3, 3: 3, 4: 3, 6: 6, 8: 6}
