@@ -95,3 +95,10 @@ def test_fill_within_both_directions(spark):
     assert got[("s", 3)] == ("b", "a")
     assert got[("s", 5)] == ("b", "b")
     assert got[("t", 1)] == (None, None)
+
+
+def test_keep_group_max_reads_its_rows_once_and_cuts_groups_before_the_shuffle(spark):
+    df = spark.range(100).selectExpr("id % 3 as g", "id % 7 as v")
+    plan = keep_group_max(df, ["g"], {"v": F.col("v")})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (") == 1 and "Join" not in plan
+    assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial")
