@@ -151,3 +151,18 @@ def test_each_row_takes_the_nearest_earlier_anchor(spark):
     enrl = spark.createDataFrame([("X-A01", dt.date(2021, 3, 5))], "screen_id string, baseline2_date date")
     got = {r.daynumber: r.daynumbl2_verified for r in dp.daily_diary(calls, enrl).collect()}
     assert got == {1: 3, 3: 3, 4: 3, 6: 6, 8: 6}
+
+
+def test_subjects_meet_their_calls_in_one_shuffle(spark):
+    # X-A01 was screened twice, X-A02 never called and X-A03 is not enrolled.
+    calls = spark.createDataFrame(
+        [("X-A01", 1, dt.datetime(2021, 3, 1, 9)), ("X-A01", 2, dt.datetime(2021, 3, 2, 9)), ("X-A03", 1, dt.datetime(2021, 3, 1, 9))],
+        "screen_id string, daynumber int, call_datetime timestamp_ntz",
+    )
+    visit = dt.date(2021, 3, 2)
+    enrl = spark.createDataFrame([("X-A01", visit), ("X-A01", visit), ("X-A02", visit)], "screen_id string, baseline2_date date")
+    df = dp.anchored(calls, enrl)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    got = sorted(((r.screen_id, r.daynumber, r.baseline2_date, r.daynumbl2_verified) for r in df.collect()), key=str)
+    assert got == [("X-A01", 1, visit, 2)] * 2 + [("X-A01", 2, visit, 2)] * 2 + [("X-A02", None, visit, None)]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
