@@ -166,3 +166,13 @@ def test_subjects_meet_their_calls_in_one_shuffle(spark):
     got = sorted(((r.screen_id, r.daynumber, r.baseline2_date, r.daynumbl2_verified) for r in df.collect()), key=str)
     assert got == [("X-A01", 1, visit, 2)] * 2 + [("X-A01", 2, visit, 2)] * 2 + [("X-A02", None, visit, None)]
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_weeks_are_summed_up_before_the_arm_is_attached(spark):
+    daily = _weekly_input(spark, [("X-A01", "week01", {"cigs": 2.0}), ("X-A01", "week01", {"cigs": 4.0})])
+    arms = spark.createDataFrame([("X-A01", "Menthol", "A3"), ("X-A01", "Menthol", "B3"), ("X-A01", "Menthol", "B3")],
+                                 "screen_id string, menthol_status string, trt_grp string")
+    weekly = dp.weekly_diary(daily, arms)
+    assert {r.letter_code: (r.cigs_mean, r.cigs_n) for r in weekly.collect()} == {"A3": (3.0, 2), "B3": (3.0, 4)}
+    plan = weekly._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("sum(cigs")
