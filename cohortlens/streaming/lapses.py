@@ -1,8 +1,9 @@
 """Alerts about diary lapses from the stream of calls.
 
-The stream keeps each subject's call dates once, however often calls are repeated, in the table ``dates``;
-Spark holds what has been seen as state. Alerts are a function of these dates. A late call may therefore
-shorten, split or remove a lapse, and every run reports what changed since the run before.
+The stream appends the date of each call to the table ``dates``, and Spark remembers which files it has taken
+in. Alerts are a function of the set of a subject's dates, so repeated calls change nothing and no state is
+kept of them. A late call may therefore shorten, split or remove a lapse, and every run reports what changed
+since the run before.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ def update_alerts(
     """
     calls = spark.readStream.schema(DIARY_CALLS).parquet(landing)
     dates = calls.select(normalize_subject_id(F.col("subjectid"), cfg).alias("screen_id"), parse_call_date(F.col("calldate"), cfg).alias("date"))
-    new = dates.where("date is not null").dropDuplicates(["screen_id", "date"])
     path = os.path.join(root, "dates")
-    run_to_end(new.writeStream.format("parquet").option("path", path).option("checkpointLocation", os.path.join(root, "_progress")))
+    run_to_end(dates.where("date is not null").writeStream.format("parquet").option("path", path).option("checkpointLocation", os.path.join(root, "_progress")))
 
     enrl = enrollment(spark.read.schema(VISIT_RECORDS).parquet(records_path), cfg)
     written = fresh_path(spark, "diary_lapse_alerts")

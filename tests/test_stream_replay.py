@@ -1,11 +1,14 @@
 """A micro-batch that runs again after a failure gives the same diary, and late calls replace earlier ones."""
 
+import datetime as dt
 import os
 import uuid
 
 from cohortlens.config import DEFAULT
 from cohortlens.jobs import diary as dj
 from cohortlens.sources import read_table
+from cohortlens.sources.schemas import DIARY_CALLS
+from cohortlens.streaming import update_alerts
 from cohortlens.streaming.diary import DiaryTables, _renew, read_current, update_diary
 
 
@@ -25,7 +28,6 @@ def test_a_repeated_batch_counts_once(spark, small_dir):
 def test_state_of_several_days_keeps_the_best_calls_of_each():
     import pandas as pd
 
-    from cohortlens.sources.schemas import DIARY_CALLS
     from cohortlens.streaming.diary import _keep_unbeaten
 
     class State:
@@ -56,3 +58,18 @@ def test_beaten_calls_leave_no_empty_frames():
 
     calls = pd.DataFrame({"daynumber": [1, 1], "rank": [7, 8]})
     assert list(_keep_unbeaten(("X-A01", 0), iter([calls[:1], calls[1:]]), State())) == []
+
+
+def test_alerts_need_no_state_of_repeated_calls(spark, small_dir):
+    root = os.path.join(spark.conf.get("cohortlens.output.dir"), f"lapses-{uuid.uuid4().hex}")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
+    subject = dj.enrolled(spark, small_dir).where("baseline2_date is not null").orderBy("screen_id").first()
+    dates = [subject.baseline2_date + dt.timedelta(days=d) for d in (0, 9, 0, 4)]
+    calls = [(subject.screen_id, f"{d.month}/{d.day}/{d.year}") + (None,) * (len(DIARY_CALLS) - 2) for d in dates]
+    found = []
+    for new in (calls[:3], calls[2:]):
+        spark.createDataFrame(new, DIARY_CALLS).write.mode("append").parquet(landing)
+        alerts, _ = update_alerts(spark, landing, state, os.path.join(small_dir, "visit_records.parquet"))
+        found.append(sorted((r.last_call, r.next_call, r.missed_days) for r in alerts.collect()))
+    assert found == [[(dates[0], dates[1], 8)], [(dates[0], dates[3], 3), (dates[3], dates[1], 4)]]
+    assert not os.path.exists(os.path.join(state, "_progress", "state"))
