@@ -146,6 +146,20 @@ def test_unread_measures_change_no_rows(spark):
     assert rows(part) == rows(whole) and [r.cigs for r in rows(part)] == [1, 2, 4]
 
 
+def test_unread_call_details_are_neither_copied_nor_missed(spark):
+    calls = _calls(spark, [
+        ("xa01", "3/1/2021", "9:00", "c", 1, {"cigs": 1}),
+        ("xa01", "3/3/2021", "9:00", "c", 3, {"cigs": 2, "sad": 1}),
+        ("xa01", "3/3/2021", "10:00", "c", 3, {"cigs": 3}),
+    ])
+    enrl = spark.createDataFrame([("X-A01", dt.date(2021, 3, 1))], "screen_id string, baseline2_date date")
+    whole, part = dp.daily_diary(calls, enrl), dp.daily_diary(calls, enrl, measures=["cigs"], call_details=False)
+    copied = spark.read.parquet(*part.inputFiles()).columns
+    assert set(copied) == {"screen_id", "daynumber", "call_datetime", "cigs"}
+    rows = lambda df: sorted(df.select(*part.columns).collect(), key=lambda r: r.daynumber)
+    assert rows(part) == rows(whole) and [r.cigs for r in rows(part)] == [1, 2]
+
+
 def test_each_row_takes_the_nearest_earlier_anchor(spark):
     calls = _calls(spark, [("xa01", f"3/{date}/2021", "9:00", "c", day, {}) for day, date in [(1, 1), (3, 5), (4, 6), (6, 5), (8, 8)]])
     enrl = spark.createDataFrame([("X-A01", dt.date(2021, 3, 5))], "screen_id string, baseline2_date date")
