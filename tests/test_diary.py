@@ -103,6 +103,16 @@ def test_weekly_strict_mean_counts_and_any_zero(spark):
     assert got[("week02", "A3")].any_zero is None
 
 
+def test_weeks_need_no_cigarette_answers(spark):
+    daily = _weekly_input(spark, [("X-A01", "week01", {"npods": 2.0}), ("X-A01", "week01", {"npods": 4.0}), ("X-A01", None, {})])
+    arms = spark.createDataFrame([("X-A01", "Menthol", "A3")], "screen_id string, menthol_status string, trt_grp string")
+    keys = daily.columns[:5]
+    weekly = dp.weekly_diary(daily.select(*keys, "npods"), arms)
+    assert weekly.columns == [*dp.WEEK_KEYS, "npods_mean", "npods_n"]
+    assert [(r.week, r.letter_code, r.npods_mean, r.npods_n) for r in weekly.collect()] == [("week01", "A3", 3.0, 2)]
+    assert dp.subjects_by_arm(dp.weekly_diary(daily.select(*keys), arms)).collect() == [("A3", 1)]
+
+
 def test_threshold_counts_first_week_and_group_total(spark):
     weekly = spark.createDataFrame(
         [
